@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.operators import cleansing, documents, reduction, statistics
+from cinelytics.operators.approx import approx_genre_reach, approx_profile, frequent_movies
 from cinelytics.plans.sql import CLEAN_CTE, TRAINABLE_CTE
 from cinelytics.schemas import CLEAN_COLUMNS, RATINGS_COLUMNS
 from cinelytics.sources.tables import (
@@ -318,11 +319,25 @@ def user_rating_lists(spark: SparkSession, root: str) -> DataFrame:
     return documents.user_rating_lists(cleansed(spark, root))
 
 
+USER_RATING_LISTS_SQL = f"""WITH {CLEAN_CTE}
+SELECT user_id,
+       list({{'movie_id': movie_id, 'title': title, 'genre': genre,
+              'rating': CAST(rating AS DOUBLE)}} ORDER BY seq) AS ratings
+FROM clean GROUP BY user_id ORDER BY user_id"""
+
+
 def user_documents(spark: SparkSession, root: str) -> DataFrame:
     """The users collection built from the cleansed rows."""
     return documents.user_documents(cleansed(spark, root))
 
 
+USER_DOCUMENTS_SQL = f"""WITH {CLEAN_CTE}
+SELECT user_id, count(*) AS total_ratings, avg(rating) AS average_rating,
+       list({{'movie_id': movie_id, 'title': title, 'genre': genre, 'rating': rating}}
+            ORDER BY seq) AS rating_history
+FROM clean GROUP BY user_id"""
+
+
 def movie_documents(spark: SparkSession, root: str) -> DataFrame:
     """The movies collection built from the cleansed rows."""
     return documents.movie_documents(cleansed(spark, root))
@@ -348,3 +363,21 @@ SELECT user_id, count(*) AS rating_count,
        arg_min(movie_id, seq) AS first_movie_id, arg_min(title, seq) AS first_title,
        CAST(arg_min(rating, seq) AS DOUBLE) AS first_rating
 FROM clean GROUP BY user_id"""
+
+
+# --- approximate summaries -------------------------------------------------------------
+
+
+def approx_dataset_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Exact row count with sketched distinct users, movies and genres (within ~1 %)."""
+    return approx_profile(cleansed(spark, root))
+
+
+def approx_genre_user_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre: sketched distinct users and exact rating count."""
+    return approx_genre_reach(cleansed(spark, root))
+
+
+def approx_most_rated_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Movies drawing at least 1 % of all ratings, counted in one bounded-memory pass."""
+    return frequent_movies(cleansed(spark, root), share=0.01, max_error=0.001)
