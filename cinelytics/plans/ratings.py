@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.operators import cleansing, documents, reduction, statistics
 from cinelytics.operators.approx import approx_genre_reach, approx_profile, frequent_movies
+from cinelytics.operators.sampling import seeded_shuffle
 from cinelytics.plans.sql import CLEAN_CTE, TRAINABLE_CTE
 from cinelytics.schemas import CLEAN_COLUMNS, RATINGS_COLUMNS
 from cinelytics.sources.tables import (
@@ -381,3 +382,12 @@ def approx_genre_user_reach(spark: SparkSession, root: str) -> DataFrame:
 def approx_most_rated_movies(spark: SparkSession, root: str) -> DataFrame:
     """Movies drawing at least 1 % of all ratings, counted in one bounded-memory pass."""
     return frequent_movies(cleansed(spark, root), share=0.01, max_error=0.001)
+
+
+# --- ordering ------------------------------------------------------------------------------
+
+
+def shuffle_ratings(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Every row in a seeded random order, with a new position from 0 to rows - 1."""
+    df = ratings_table(spark, root).select(*RATINGS_COLUMNS)
+    return seeded_shuffle(df, seed, ["seq"], "position").select("position", *RATINGS_COLUMNS)

@@ -39,3 +39,17 @@ CASES = [
 def test_job_matches_sql(spark, request, which, name, sql, ordered):
     root = request.getfixturevalue(which)
     assert_same(getattr(R, name)(spark, root), root, sql, ordered=ordered)
+
+
+def test_shuffle_is_a_seeded_permutation(spark, sf001):
+    from tests.helpers import spark_rows
+
+    a = R.shuffle_ratings(spark, sf001)
+    rows = a.collect()
+    assert sorted(r.position for r in rows) == list(range(len(rows)))
+    assert spark_rows(a.drop("position")) == spark_rows(R.ratings_table(spark, sf001))
+    b = {r.position: r.seq for r in R.shuffle_ratings(spark, sf001).collect()}
+    c = {r.position: r.seq for r in R.shuffle_ratings(spark, sf001, seed=7).collect()}
+    assert b == {r.position: r.seq for r in rows}
+    assert b != c
+    assert [r.seq for r in sorted(rows, key=lambda r: r.position)][:50] != sorted(b.values())[:50]
