@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelytics.operators import cleansing, documents, reduction, statistics
 from cinelytics.operators.numbering import ordered_index
 from cinelytics.schemas import EXPORT_DOCUMENTS, RATINGS_COLUMNS
-from cinelytics.session import scratch_path
+from cinelytics.session import materialize, scratch_path
 from cinelytics.sources import feed
 from cinelytics.sources.files import write_json_lines, write_parquet
 from cinelytics.sources.store import CollectionStore
@@ -24,8 +24,13 @@ def classified_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest(spark: SparkSession, lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Parse lines, write typed rows to ``output``/rows and malformed lines to
-    ``output``/quarantine, and return both tables read back."""
-    classified = feed.classify_lines(lines)
+    ``output``/quarantine, and return both tables read back.
+
+    The lines are classified once into a stored table; splitting the stored rows keeps
+    Catalyst from pushing the kind filter, with every parsing expression inlined, below the
+    parse.
+    """
+    classified = materialize(feed.classify_lines(lines), "classified-lines")
     write_parquet(feed.good_rows(classified), f"{output}/rows")
     write_parquet(feed.quarantine(classified), f"{output}/quarantine")
     spark = lines.sparkSession
