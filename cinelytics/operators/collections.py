@@ -59,7 +59,7 @@ def user_document_problems(users: DataFrame) -> DataFrame:
     rated = F.filter(hist, lambda e: e["rating"].isNotNull())
     n_rated = F.size(rated)
     total = F.aggregate(rated, F.lit(0).cast("bigint"), lambda acc, e: acc + e["rating"])
-    mean = total.cast("double") / n_rated
+    mean = F.try_divide(total.cast("double"), n_rated)
     checks = {
         "count_mismatch": F.col("total_ratings") != F.size(hist),
         "average_mismatch": (F.coalesce(F.size(hist), F.lit(0)) == 0)

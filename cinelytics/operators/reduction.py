@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.session import materialize
+
 # Caps up to this many keys are shipped to every task; the key list is bounded by the cap.
 BROADCAST_KEY_LIMIT = 1_000_000
 
@@ -37,7 +39,9 @@ def keep_first_keys(
         return df
     if n < 0:
         raise ValueError(f"cap must not be negative, got {n}")
-    keys = first_keys(df, key, n, order).withColumnRenamed(key, "_key")
+    # the key set (at most n rows) is stored once, so later steps that reuse the capped rows
+    # do not recompute the grouped minimum over the whole table
+    keys = materialize(first_keys(df, key, n, order).withColumnRenamed(key, "_key"), "first-keys")
     if n <= BROADCAST_KEY_LIMIT:
         keys = F.broadcast(keys)
     kept = df.join(keys, df[key].eqNullSafe(keys["_key"]), "left_semi")

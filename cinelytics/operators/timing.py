@@ -36,5 +36,5 @@ def latency_improvement(runs: DataFrame) -> DataFrame:
     )
     b, t = F.col("baseline_avg"), F.col("tuned_avg")
     return out.withColumn(
-        "improvement_pct", F.when(b != 0, (b - t) / b * F.lit(100.0))
+        "improvement_pct", F.when(b != 0, F.try_divide(b - t, b) * F.lit(100.0))
     )

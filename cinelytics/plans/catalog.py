@@ -11,7 +11,7 @@ from cinelytics.operators import statistics
 from cinelytics.operators.expansion import generate_ratings
 from cinelytics.operators.sampling import sample_exact, seeded_shuffle
 from cinelytics.plans.sql import strip_sql
-from cinelytics.session import materialize, scratch_path
+from cinelytics.session import scratch_path
 from cinelytics.sources.files import write_csv, write_parquet
 from cinelytics.sources.tables import CATALOG, RATINGS, read_table
 
@@ -89,7 +89,9 @@ def expand_ratings_from_catalog(
     shuffled = seeded_shuffle(combined, seed, ["_src", "_key"], "seq").select(
         "seq", "user_id", "movie_id", "title", "genre", "rating"
     )
-    result = materialize(shuffled, "expanded-ratings")
+    # the numbering inside the shuffle is stored, so the CSV, the profile and the returned
+    # rows all read the same numbered rows
+    result = shuffled
     write_csv(result, f"{output}/ratings_csv")
     profile = result.agg(
         F.count("*").alias("total_rows"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelytics.operators import cleansing, documents, reduction, statistics
 from cinelytics.operators.numbering import ordered_index
 from cinelytics.schemas import EXPORT_DOCUMENTS, RATINGS_COLUMNS
-from cinelytics.session import materialize, scratch_path
+from cinelytics.session import scratch_path
 from cinelytics.sources import feed
 from cinelytics.sources.files import write_json_lines, write_parquet
 from cinelytics.sources.store import CollectionStore
@@ -23,18 +23,19 @@ def classified_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Parse lines, write typed rows to ``output``/rows and malformed lines to
-    ``output``/quarantine, and return both tables read back.
+    """Parse lines into ``output``/lines, one folder per line kind, and return the typed rows
+    (kind good) and the quarantine (kind bad) read back.
 
-    The lines are classified once into a stored table; splitting the stored rows keeps
-    Catalyst from pushing the kind filter, with every parsing expression inlined, below the
-    parse.
+    One write stores every classified line; the good rows and the quarantine are its
+    ``kind=good`` and ``kind=bad`` folders.  Splitting stored rows also keeps Catalyst from
+    pushing the kind filter, with every parsing expression inlined, below the parse.
     """
-    classified = materialize(feed.classify_lines(lines), "classified-lines")
-    write_parquet(feed.good_rows(classified), f"{output}/rows")
-    write_parquet(feed.quarantine(classified), f"{output}/quarantine")
-    spark = lines.sparkSession
-    return spark.read.parquet(f"{output}/rows"), spark.read.parquet(f"{output}/quarantine")
+    classified = feed.classify_lines(lines)
+    classified.write.mode("overwrite").partitionBy("kind").parquet(f"{output}/lines")
+    stored = spark.read.parquet(f"{output}/lines")
+    rows = feed.good_rows(stored.where(F.col("kind") == "good"))
+    bad = feed.quarantine(stored.where(F.col("kind") == "bad"))
+    return rows, bad
 
 
 def ingest_rating_feed(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

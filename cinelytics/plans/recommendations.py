@@ -168,7 +168,7 @@ def als_vs_mean_baseline(spark: SparkSession, root: str) -> DataFrame:
     )
     return out.withColumn(
         "gain_pct",
-        (F.col("mean_rmse") - F.col("als_rmse")) / F.col("mean_rmse") * F.lit(100.0),
+        F.try_divide(F.col("mean_rmse") - F.col("als_rmse"), F.col("mean_rmse")) * F.lit(100.0),
     )
 
 
