@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Written for a null field; chosen so no real text equals it.  Cleansed rows have no nulls,
@@ -68,6 +69,53 @@ def write_partitioned(
     )
 
 
+# A ratings file as landed: header userID,movieID,title,genre,rating.  The rating is read as
+# a double so that 3.5 or 4.0 are kept rather than turned into null; cleansing truncates it.
+RATINGS_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("userID", T.LongType()),
+        T.StructField("movieID", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("genre", T.StringType()),
+        T.StructField("rating", T.DoubleType()),
+    ]
+)
+
+
+def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Ratings files with the fixed five-column schema, renamed to snake_case.
+
+    Doubled quotes inside quoted fields are one quote (the way such files are written); a
+    field that does not fit its type becomes null, and empty lines are skipped.
+    """
+    df = (
+        spark.read.schema(RATINGS_FILE_SCHEMA)
+        .option("header", True)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+    return df.select(
+        F.col("userID").alias("user_id"),
+        F.col("movieID").alias("movie_id"),
+        "title",
+        "genre",
+        "rating",
+    )
+
+
+def write_ratings_csv(df: DataFrame, path: str) -> None:
+    """Write (user_id, movie_id, title, genre, rating) rows as a ratings file with a header."""
+    out = df.select(
+        F.col("user_id").alias("userID"),
+        F.col("movie_id").alias("movieID"),
+        "title",
+        "genre",
+        "rating",
+    )
+    write_csv(out, path)
+
+
 def read_title_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The raw title catalog: tab-separated text with a header, ``\\N`` for missing values
     and no quoting (a title may start with an unbalanced quote).  Every field is text."""

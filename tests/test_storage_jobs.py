@@ -147,3 +147,26 @@ def test_restartable_load_survives_stops(spark, sf001):
                            (v.replace(tzinfo=None) if isinstance(v, dt.datetime) and v.tzinfo else v)
                            for v in t)
     assert sorted(map(norm, rows), key=repr) == sorted(map(norm, _distinct_input(sf001)), key=repr)
+
+
+def test_title_catalog_tsv_roundtrip(spark, sf001):
+    from cinelytics.sources.files import read_title_catalog, write_title_catalog
+
+    src = spark.read.parquet(f"{sf001}/title_basics.parquet")
+    path = scratch_path(spark, "catalog-tsv")
+    write_title_catalog(src, path)
+    back = read_title_catalog(spark, path)
+    # the catalog's \N marker reads back as null, everything else as the same text
+    want = src.select(*[F.when(F.col(c) != "\\N", F.col(c)).alias(c) for c in src.columns])
+    assert spark_rows(back.select(*src.columns)) == spark_rows(want)
+
+
+def test_ratings_csv_reader(spark, sf001):
+    from cinelytics.sources.files import read_ratings_csv, write_ratings_csv
+
+    src = spark.read.parquet(f"{sf001}/movie_ratings.parquet").select(
+        "user_id", "movie_id", "title", "genre", "rating"
+    ).where(F.col("title").isNotNull() & F.col("genre").isNotNull() & (F.col("genre") != ""))
+    path = scratch_path(spark, "ratings-file")
+    write_ratings_csv(src, path)
+    assert spark_rows(read_ratings_csv(spark, path)) == spark_rows(src)
