@@ -199,6 +199,12 @@ def test_user_document_export_and_report(spark, request, which):
     assert rep.unique_movies_final == len({e[0] for v in docs.values() for e in v})
     rows = P.cleanse_and_summarise(spark, root).collect()
     assert len(rows) == rep.cleansed_rows
+    want_rows = sorted(
+        (k[0], k[1], u, m, t, g.strip(), int(rating))
+        for k, (u, m, t, g, rating) in reduced
+        if None not in (u, m, t, g, rating) and rating == rating and 0 <= rating <= 5
+    )
+    assert sorted(tuple(r) for r in rows) == want_rows
 
 
 def test_append_numbers_new_rows_after_existing(spark, sf001):

@@ -116,3 +116,43 @@ def test_full_run_metrics(spark, sf001):
     total = m.train_rows + m.test_rows
     assert 0.15 <= m.test_rows / total <= 0.25
     assert m.scored_rows <= m.test_rows and m.rmse is not None
+
+
+def test_held_out_error_beats_the_mean(spark, trained):
+    t = trained
+    scored = rec.predict(t.model, t.prepared.side("test"))
+    als = rec.rmse(scored).first()
+    base = rec.mean_baseline_rmse(scored, t.prepared.side("train")).first()
+    assert als.scored_rows > 0 and als.rmse < base.mean_rmse
+
+
+def test_factors_carry_original_ids(spark, trained):
+    t = trained
+    got = rec.factors(t.model, t.prepared.users, t.prepared.movies).collect()
+    train_rows = t.prepared.trainable.where(F.col("split") == "train")
+    users = {r[0] for r in train_rows.select("user_id").distinct().collect()}
+    movies = {r[0] for r in train_rows.select("movie_id").distinct().collect()}
+    assert {r.id for r in got if r.kind == "user"} == users
+    assert {r.id for r in got if r.kind == "movie"} == movies
+
+
+def test_users_per_movie_lists(spark, trained):
+    t = trained
+    f = rec.factors(t.model, t.prepared.users, t.prepared.movies).collect()
+    uf = {r.id: r.features for r in f if r.kind == "user"}
+    mf = {r.id: r.features for r in f if r.kind == "movie"}
+    lists = {r.movie_id: r.recommendations
+             for r in rec.recommend_users(t.model, t.prepared.users, t.prepared.movies, 10).collect()}
+    assert set(lists) == set(mf)
+    for m in sorted(mf)[:15]:
+        recs = lists[m]
+        assert len(recs) == min(10, len(uf))
+        best = sorted((-sum(a * b for a, b in zip(uf[u], mf[m])), u) for u in uf)[:10]
+        assert [e.user_id for e in recs][:5] == [u for _, u in best][:5]
+        scores = [e.rating for e in recs]
+        assert scores == sorted(scores, reverse=True)
+    flat = rec.flatten_lists(
+        rec.recommend_users(t.model, t.prepared.users, t.prepared.movies, 10), "movie_id", "user_id", 3
+    ).collect()
+    assert all(1 <= r.position <= 3 for r in flat)
+    assert len(flat) == 3 * len(lists)
