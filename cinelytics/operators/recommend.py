@@ -32,14 +32,19 @@ def dense_id_index(trainable: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dense_index(trainable, "user_id"), dense_index(trainable, "movie_id")
 
 
-def encode(trainable: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """(seq, user_idx, movie_idx, rating float) for every row; ids map through equi-joins."""
+def encode(
+    trainable: DataFrame, users: DataFrame, movies: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """(seq, user_idx, movie_idx, rating float, *keep) for every row; ids map through
+    equi-joins (adaptive execution broadcasts the index tables when they are small)."""
     u = users.select(F.col("id").alias("user_id"), F.col("idx").alias("user_idx"))
     m = movies.select(F.col("id").alias("movie_id"), F.col("idx").alias("movie_idx"))
     return (
         trainable.join(u, "user_id")
         .join(m, "movie_id")
-        .select("seq", "user_idx", "movie_idx", F.col("rating").cast("float").alias("rating"))
+        .select(
+            "seq", "user_idx", "movie_idx", F.col("rating").cast("float").alias("rating"), *keep
+        )
     )
 
 

@@ -48,10 +48,7 @@ def prepare(
         "seq", "user_id", "movie_id", "title", "genre", "rating", "split"
     )
     users, movies = rec.dense_id_index(trainable)
-    encoded = rec.encode(trainable, users, movies).join(
-        trainable.select("seq", "split").dropDuplicates(["seq"]), "seq"
-    )
-    encoded = materialize(encoded, "encoded-ratings")
+    encoded = materialize(rec.encode(trainable, users, movies, keep=("split",)), "encoded-ratings")
     return Prepared(trainable, users, movies, encoded)
 
 
@@ -241,12 +238,15 @@ def als_recommendation_run(
         t.model, t.prepared.users, t.prepared.movies, 10, subset=_lowest_users(t, 5)
     )
     for_movies = rec.recommend_users(t.model, t.prepared.users, t.prepared.movies, 10)
+    # each list set is scored once: written, then read back for its flat head
     for_users.write.mode("overwrite").parquet(f"{output}/movies_for_users")
     for_movies.write.mode("overwrite").parquet(f"{output}/users_for_movies")
-    rec.flatten_lists(for_users, "user_id", "movie_id", 5).write.mode("overwrite").parquet(
+    stored_users = spark.read.parquet(f"{output}/movies_for_users")
+    stored_movies = spark.read.parquet(f"{output}/users_for_movies")
+    rec.flatten_lists(stored_users, "user_id", "movie_id", 5).write.mode("overwrite").parquet(
         f"{output}/movies_for_users_head"
     )
-    rec.flatten_lists(for_movies, "movie_id", "user_id", 3).write.mode("overwrite").parquet(
+    rec.flatten_lists(stored_movies, "movie_id", "user_id", 3).write.mode("overwrite").parquet(
         f"{output}/users_for_movies_head"
     )
     return spark.read.parquet(f"{output}/metrics")
