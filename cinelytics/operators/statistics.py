@@ -33,6 +33,38 @@ def genre_stats(clean: DataFrame) -> DataFrame:
     return clean.groupBy("genre").agg(*_count_and_mean())
 
 
+def stats_by_level(clean: DataFrame) -> DataFrame:
+    """User, movie and genre statistics in one pass, told apart by ``level``.
+
+    One grouping-sets aggregate over (user_id), (movie_id, title, genre) and (genre): each
+    row is expanded once per set and partially aggregated before the shuffle, so the ratings
+    are read once instead of three times.  Columns a level does not group by are null.
+    """
+    gid = F.grouping_id("user_id", "movie_id", "title", "genre")
+    # grouping_id sets a bit for every column the set leaves out (user_id is the highest bit)
+    g = F.col("_gid")
+    level = F.when(g == 0b0111, "user").when(g == 0b1000, "movie").when(g == 0b1110, "genre")
+    return (
+        clean.groupingSets(
+            [["user_id"], ["movie_id", "title", "genre"], ["genre"]],
+            "user_id",
+            "movie_id",
+            "title",
+            "genre",
+        )
+        .agg(*_count_and_mean(), gid.alias("_gid"))
+        .select(
+            level.alias("level"),
+            "user_id",
+            "movie_id",
+            "title",
+            "genre",
+            "rating_count",
+            "avg_rating",
+        )
+    )
+
+
 def rating_distribution(clean: DataFrame) -> DataFrame:
     """Rows per rating value that occurs, ascending."""
     return (

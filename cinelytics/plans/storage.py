@@ -10,7 +10,7 @@ from cinelytics.operators import documents, statistics
 from cinelytics.plans.ratings import MOVIE_DOCUMENTS_SQL, cleansed
 from cinelytics.plans.sql import CLEAN_CTE
 from cinelytics.schemas import CLEAN_COLUMNS, CLEAN_RATINGS, EXPORT_DOCUMENTS
-from cinelytics.session import scratch_path
+from cinelytics.session import materialize, scratch_path
 from cinelytics.sources.files import (
     read_csv,
     read_json_lines,
@@ -100,29 +100,32 @@ def statistics_writeback(spark: SparkSession, root: str, store_root: str | None
     the most ratings are written to the store's ``_reports`` folder.
     """
     store = CollectionStore(spark, store_root or scratch_path(spark, "statistics"))
-    clean = cleansed(spark, root)
+    stats = materialize(statistics.stats_by_level(cleansed(spark, root)), "level-statistics")
     levels = {
-        "user_statistics": statistics.user_stats(clean),
-        "movie_statistics": statistics.movie_stats(clean),
-        "genre_statistics": statistics.genre_stats(clean),
+        "user_statistics": ("user", ["user_id"]),
+        "movie_statistics": ("movie", ["movie_id", "title", "genre"]),
+        "genre_statistics": ("genre", ["genre"]),
     }
-    for name, df in levels.items():
-        store.replace(name, df)
+    for name, (level, keys) in levels.items():
+        rows = stats.where(F.col("level") == level).select(*keys, "rating_count", "avg_rating")
+        store.replace(name, rows)
     users, movies, genres = (store.read(n) for n in levels)
     reports = f"{store.root}/_reports"
-    write_parquet(statistics.top_k(users, [F.desc("rating_count"), F.asc("user_id")], 5), f"{reports}/top_users")
     write_parquet(
-        statistics.top_k(movies, [F.desc("avg_rating"), F.asc("movie_id"), F.asc("title"), F.asc("genre")], 5),
+        statistics.top_k(users, [F.desc("rating_count"), F.asc("user_id")], 5),
+        f"{reports}/top_users",
+    )
+    write_parquet(
+        statistics.top_k(
+            movies, [F.desc("avg_rating"), F.asc("movie_id"), F.asc("title"), F.asc("genre")], 5
+        ),
         f"{reports}/top_movies",
     )
-    write_parquet(statistics.top_k(genres, [F.desc("rating_count"), F.asc("genre")], 5), f"{reports}/top_genres")
-    cols = ["level", "user_id", "movie_id", "title", "genre", "rating_count", "avg_rating"]
-    return (
-        users.withColumn("level", F.lit("user"))
-        .unionByName(movies.withColumn("level", F.lit("movie")), allowMissingColumns=True)
-        .unionByName(genres.withColumn("level", F.lit("genre")), allowMissingColumns=True)
-        .select(*cols)
+    write_parquet(
+        statistics.top_k(genres, [F.desc("rating_count"), F.asc("genre")], 5),
+        f"{reports}/top_genres",
     )
+    return stats
 
 
 STATISTICS_WRITEBACK_SQL = f"""
