@@ -34,11 +34,13 @@ def trainable_ratings(df: DataFrame) -> DataFrame:
     return df.where(is_trainable_rating())
 
 
-def drop_redeliveries(df: DataFrame, key: str = "seq") -> DataFrame:
+def drop_redeliveries(df: DataFrame) -> DataFrame:
     """One row per arrival sequence number.
 
-    Rows sharing ``seq`` are identical re-deliveries, so any copy may stand for the group; the
-    shuffle is keyed on ``seq`` alone, with a map-side combine before it.  Rows that differ in
-    ``seq`` stay even when every other column is equal.
+    Rows sharing ``seq`` are re-deliveries identical in every column, so removing exact
+    duplicates leaves one row per seq.  That is a hash aggregate on the whole row with a
+    map-side combine; keying on ``seq`` alone would need ``first()`` of every string column,
+    which Spark can only run as a sort-based aggregate.  Rows that differ in ``seq`` stay even
+    when every other column is equal.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()

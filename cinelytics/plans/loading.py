@@ -6,7 +6,8 @@ Layout of the target folder::
                                 named by its last day
     _committed/YYYY-MM-DD       the marker that commits that folder, listing its days
 
-A job takes the next run of pending days (oldest first), keeps one row per seq, leaves out
+A job takes the next run of pending days (oldest first), keeps one row per seq (copies of a
+row are identical, so exact duplicates are removed), leaves out
 seqs the last committed folder already holds, and replaces its own folder whole.  Only then
 is the marker created.  Readers see only folders with a marker, so a run that stops half-way
 leaves nothing visible, and the restart, which resumes after the last marker, rewrites the
@@ -84,7 +85,7 @@ class DailyLoader:
         end = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
         batch = (
             source.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-            .dropDuplicates(["seq"])
+            .distinct()
         )
         previous = self.committed_batches()
         if previous:
