@@ -61,31 +61,49 @@ def user_documents(clean: DataFrame, order: Sequence[str] = ("seq",)) -> DataFra
     )
 
 
+def first_rows(
+    df: DataFrame, key: str, order: str, firsts: DataFrame, values: Sequence[str]
+) -> DataFrame:
+    """Per key, the ``values`` of its row with the lowest ``order``.
+
+    ``firsts`` holds (key, _first) with each key's lowest order value, computed by a hash
+    aggregate.  The rows are matched back with a semi join on (key, order), which spreads a
+    hot key over many tasks because its order values differ; rows tied on order are identical
+    copies, so one per key is kept from the small matched set.
+    """
+    hits = df.join(
+        firsts.select(F.col(key).alias("_k"), "_first"),
+        (df[key] == F.col("_k")) & (df[order] == F.col("_first")),
+        "left_semi",
+    )
+    return hits.select(key, *values).dropDuplicates([key])
+
+
 def movie_documents(clean: DataFrame, order: str = "seq") -> DataFrame:
     """The movies collection: first title and genre, count, mean and a 1..5 histogram.
 
-    Ratings of 0 count in total_ratings and the mean but have no histogram bin.
+    Ratings of 0 count in total_ratings and the mean but have no histogram bin.  Counts,
+    mean, histogram and the first seq are one hash aggregate; the first title and genre are
+    fetched with ``first_rows``.
     """
     histogram = F.struct(
         *[F.count_if(F.col("rating") == k).alias(str(k)) for k in range(1, 6)]
     )
-    return (
-        clean.where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id")
-        .agg(
-            F.min_by(F.struct("title", "genre"), order).alias("_first"),
-            F.count("*").alias("total_ratings"),
-            F.avg("rating").alias("average_rating"),
-            histogram.alias("rating_distribution"),
-        )
-        .select(
-            "movie_id",
-            F.col("_first.title").alias("title"),
-            F.col("_first.genre").alias("genre"),
-            "total_ratings",
-            "average_rating",
-            "rating_distribution",
-        )
+    rows = clean.where(F.col("movie_id").isNotNull())
+    stats = rows.groupBy("movie_id").agg(
+        F.min(order).alias("_first"),
+        F.count("*").alias("total_ratings"),
+        F.avg("rating").alias("average_rating"),
+        histogram.alias("rating_distribution"),
+    )
+    first = first_rows(rows, "movie_id", order, stats, ["title", "genre"])
+    return stats.join(first, "movie_id").select(
+        "movie_id",
+        "title",
+        "genre",
+        "total_ratings",
+        "average_rating",
+        "rating_distribution",
     )
 
 
@@ -116,23 +134,21 @@ def summarise_rating_lists(lists: DataFrame) -> DataFrame:
 def rating_list_summary(clean: DataFrame, order: str = "seq") -> DataFrame:
     """The same summary straight from the flat rows, without building the lists.
 
-    The first entry is a grouped ``min_by`` over the order column, so a user with millions of
-    ratings is summarised by partial aggregates rather than one huge array.
+    The count and the first seq per user are one hash aggregate and the first entry is
+    fetched with ``first_rows``, so a user with millions of ratings costs partial aggregates
+    rather than one huge array.
     """
-    first = F.min_by(
-        F.struct("movie_id", "title", F.col("rating").cast("double").alias("rating")), order
+    rows = clean.where(F.col("user_id").isNotNull())
+    stats = rows.groupBy("user_id").agg(
+        F.count("*").alias("rating_count"), F.min(order).alias("_first")
     )
-    return (
-        clean.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count("*").alias("rating_count"), first.alias("_first"))
-        .select(
-            "user_id",
-            "rating_count",
-            F.col("_first.movie_id").alias("first_movie_id"),
-            F.col("_first.title").alias("first_title"),
-            F.col("_first.rating").alias("first_rating"),
-        )
+    first = first_rows(rows, "user_id", order, stats, ["movie_id", "title", "rating"])
+    return stats.join(first, "user_id").select(
+        "user_id",
+        "rating_count",
+        F.col("movie_id").alias("first_movie_id"),
+        F.col("title").alias("first_title"),
+        F.col("rating").cast("double").alias("first_rating"),
     )
 
 
