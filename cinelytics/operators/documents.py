@@ -69,14 +69,14 @@ def first_rows(
     ``firsts`` holds (key, _first) with each key's lowest order value, computed by a hash
     aggregate.  The rows are matched back with a semi join on (key, order), which spreads a
     hot key over many tasks because its order values differ; rows tied on order are identical
-    copies, so one per key is kept from the small matched set.
+    copies, so removing exact duplicates from the small matched set leaves one row per key.
     """
     hits = df.join(
         firsts.select(F.col(key).alias("_k"), "_first"),
         (df[key] == F.col("_k")) & (df[order] == F.col("_first")),
         "left_semi",
     )
-    return hits.select(key, *values).dropDuplicates([key])
+    return hits.select(key, *values).distinct()
 
 
 def movie_documents(clean: DataFrame, order: str = "seq") -> DataFrame:
