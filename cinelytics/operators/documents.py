@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.operators.numbering import ordered_index
+
 
 def _ordered_list(order: Sequence[str], fields: dict[str, Column]) -> Column:
     """collect_list of the fields, sorted by the order columns, with the order dropped.
@@ -182,3 +184,33 @@ def from_export_documents(docs: DataFrame) -> DataFrame:
             ),
         ).alias("ratings"),
     )
+
+
+def user_history_chunks(
+    clean: DataFrame, chunk_size: int = 1000, order: Sequence[str] = ("seq",)
+) -> DataFrame:
+    """Each user's history in input order, split into documents of at most ``chunk_size``.
+
+    The bounded form of ``user_documents`` for users with enormous histories: rows are
+    numbered globally by (user_id, order) with range partitions, so even a user holding a
+    third of all rows is spread over many tasks; each row's chunk is its position within the
+    user divided by ``chunk_size``, and every (user, chunk) group holds at most
+    ``chunk_size`` entries.  Output: user_id, chunk (from 0), first_position, entries.
+    """
+    rows = clean.where(F.col("user_id").isNotNull())
+    numbered = ordered_index(rows, ["user_id", *order], "_pos")
+    starts = numbered.groupBy("user_id").agg(F.min("_pos").alias("_start"))
+    local = F.col("_pos") - F.col("_start")
+    placed = numbered.join(starts, "user_id").withColumn(
+        "chunk", F.floor(local / F.lit(chunk_size)).cast("bigint")
+    ).withColumn("_local", local)
+    fields = {
+        "movie_id": F.col("movie_id"),
+        "title": F.col("title"),
+        "genre": F.col("genre"),
+        "rating": F.col("rating").cast("int"),
+    }
+    return placed.groupBy("user_id", "chunk").agg(
+        F.min("_local").alias("first_position"),
+        _ordered_list(["_local"], fields).alias("entries"),
+    )

@@ -332,6 +332,20 @@ def user_documents(spark: SparkSession, root: str) -> DataFrame:
     return documents.user_documents(cleansed(spark, root))
 
 
+def user_history_chunks(spark: SparkSession, root: str, chunk_size: int = 1000) -> DataFrame:
+    """Users' histories in input order as documents of at most ``chunk_size`` entries."""
+    return documents.user_history_chunks(cleansed(spark, root), chunk_size)
+
+
+USER_HISTORY_CHUNKS_SQL = f"""WITH {CLEAN_CTE},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq) - 1 AS pos FROM clean)
+SELECT user_id, pos // 1000 AS chunk, min(pos) AS first_position,
+       list({{'movie_id': movie_id, 'title': title, 'genre': genre, 'rating': rating}}
+            ORDER BY pos) AS entries
+FROM numbered GROUP BY user_id, pos // 1000"""
+
+
 USER_DOCUMENTS_SQL = f"""WITH {CLEAN_CTE}
 SELECT user_id, count(*) AS total_ratings, avg(rating) AS average_rating,
        list({{'movie_id': movie_id, 'title': title, 'genre': genre, 'rating': rating}}

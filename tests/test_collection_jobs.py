@@ -92,3 +92,24 @@ def test_frequent_movies_small_capacity_is_exact_on_a_hot_key(spark):
     got = {r["movie_id"]: r["rating_count"] for r in frequent_movies(df, 0.01, 0.01).collect()}
     assert set(got) == {1}
     assert abs(got[1] - 3000) <= 0.01 * 9000
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_user_history_chunks_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(R.user_history_chunks(spark, root), root, R.USER_HISTORY_CHUNKS_SQL)
+
+
+def test_history_chunks_concatenate_to_the_full_history(spark, sf001):
+    from cinelytics.operators import documents
+
+    clean = R.cleansed(spark, sf001)
+    chunks = documents.user_history_chunks(clean, chunk_size=7).collect()
+    joined = {}
+    for c in sorted(chunks, key=lambda r: (r.user_id, r.chunk)):
+        assert 1 <= len(c.entries) <= 7
+        assert c.first_position == 7 * c.chunk
+        joined.setdefault(c.user_id, []).extend(tuple(e) for e in c.entries)
+    docs = {r.user_id: [tuple(e) for e in r.rating_history]
+            for r in documents.user_documents(clean).collect()}
+    assert joined == docs
