@@ -65,9 +65,18 @@ def fit(
     max_iter: int = MAX_ITER,
     reg_param: float = REG_PARAM,
     seed: int = SEED,
+    blocks: int | None = None,
 ) -> ALSModel:
-    """Explicit-feedback ALS on (user_idx, movie_idx, rating) rows."""
+    """Explicit-feedback ALS on (user_idx, movie_idx, rating) rows.
+
+    Ratings and factors are split into ``blocks`` user and item blocks (default: the
+    session's default parallelism), so the work of each half-iteration spreads over the
+    whole cluster rather than a fixed handful of tasks.
+    """
+    blocks = blocks or max(1, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=max_iter,
         regParam=reg_param,
