@@ -153,7 +153,7 @@ def test_edge_lines(spark):
     assert all(r.line and r.reason and r.feed_file == "f.csv" for r in q)
 
 
-def _export_reference(root, max_users=100, max_movies=500):
+def _export_by_hand(root, max_users=100, max_movies=500):
     """Plain-Python reduce-then-cleanse of the well-formed rows, grouped per user."""
     want, _ = expected(root)
     rows = sorted(want.items())
@@ -182,7 +182,7 @@ def _export_reference(root, max_users=100, max_movies=500):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_user_document_export_and_report(spark, request, which):
     root = request.getfixturevalue(which)
-    reduced, docs = _export_reference(root)
+    reduced, docs = _export_by_hand(root)
     got = P.user_document_export(spark, root).collect()
     assert [r.user_id for r in got] == sorted(docs)
     for r in got:
