@@ -218,3 +218,35 @@ def test_append_numbers_new_rows_after_existing(spark, sf001):
     assert [(r.user_id, r.movie_id, r.title, r.genre, r.rating) for r in new] == \
         [v for _, v in sorted(want.items())]
     assert all(r.rated_at is None and r.loaded_at is None for r in new)
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+_PIECES = st.sampled_from(
+    ["", "1", "-7", "+3", "42", "99999999999999999999", "u5", "NA", "4.0", "3.5", ".5", "5.",
+     "x", "Été", " Drama ", "\t", '"', '""', '"a,b"', '"say ""hi"""', "a\"b", ",", "1e3", "﻿"]
+)
+
+
+def _line():
+    fields = st.lists(_PIECES, min_size=1, max_size=7)
+    return st.tuples(fields, st.booleans(), st.booleans()).map(
+        lambda t: ("﻿" if t[2] else "") + ",".join(t[0]) + ("\r" if t[1] else "")
+    )
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(_line(), min_size=50, max_size=200))
+def test_generated_lines_parse_like_the_plain_parser(spark, lines):
+    # generated lines, not real files
+    df = spark.createDataFrame(
+        [("f", i + 1, t) for i, t in enumerate(lines)], "feed_file string, line_no bigint, line string"
+    )
+    got = {r.line_no: (r.kind, (r.user_id, r.movie_id, r.title, r.genre, r.rating))
+           for r in feed.classify_lines(df).collect()}
+    for i, line in enumerate(lines):
+        kind, row = parse(line)
+        assert got[i + 1][0] == kind, line
+        if kind == "good":
+            assert got[i + 1][1] == row, line
