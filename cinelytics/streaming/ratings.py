@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinelytics.operators.cleansing import cleanse_ratings
 from cinelytics.plans.loading import utc_day
 from cinelytics.schemas import CLEAN_COLUMNS, RATINGS
-from cinelytics.streaming.sinks import changelog_writer, latest_by_key, run_to_end
+from cinelytics.streaming.sinks import changelog_writer, latest_by_key, run_to_end, snapshot
 
 # How far behind the newest arrival a re-delivered copy may still arrive.
 REDELIVERY_DELAY = "1 day"
@@ -69,6 +69,7 @@ def movie_running_stats(
         .start()
     )
     run_to_end(query)
+    snapshot(spark, changelog, ["movie_id"])
     return latest_by_key(spark, changelog, ["movie_id"]).select(
         "movie_id", "rating_count", "avg_rating"
     )
@@ -96,6 +97,7 @@ def daily_genre_counts(
         .start()
     )
     run_to_end(query)
+    snapshot(spark, changelog, ["day", "genre"])
     return latest_by_key(spark, changelog, ["day", "genre"]).select(
         "day", "genre", "rating_count", "avg_rating"
     )

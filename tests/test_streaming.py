@@ -127,3 +127,21 @@ def test_feed_stream_files_once(spark):
     assert again == 2
     q = spark.read.parquet(f"{out}/q").collect()
     assert [(r.line_no, r.reason) for r in q] == [(3, "bad_user_id")]
+
+
+def test_changelog_snapshots_keep_the_latest_rows(spark):
+    from cinelytics.streaming import sinks
+
+    path = scratch_path(spark, "test-changelog")
+    write = sinks.changelog_writer(path)
+    # made-up updates of two keys over five batches
+    for b, rows in enumerate([[(1, 10)], [(2, 20)], [(1, 11)], [(2, 21)], [(1, 12)]]):
+        write(spark.createDataFrame(rows, "k bigint, v bigint"), b)
+        if b == 2:
+            assert sinks.snapshot(spark, path, ["k"], every=3)
+            assert not sinks.snapshot(spark, path, ["k"], every=3)
+    got = {r.k: r.v for r in sinks.latest_by_key(spark, path, ["k"]).collect()}
+    assert got == {1: 12, 2: 21}
+    assert sinks.snapshot(spark, path, ["k"], every=2)
+    got = {r.k: r.v for r in sinks.latest_by_key(spark, path, ["k"]).collect()}
+    assert got == {1: 12, 2: 21}
