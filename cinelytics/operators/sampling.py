@@ -2,28 +2,55 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.functions.ratings import seeded_hash
 from cinelytics.operators.numbering import ordered_index
 
-# Samples up to this size are taken with a per-task top-k merged in one task.
+# Samples up to this size are finished with a top-k whose merge runs in one task.
 TOP_K_SAMPLE_LIMIT = 100_000
 
+_HASH_SPAN = 2**64
+
+
+def _candidates(keyed: DataFrame, size: int, rows: int) -> DataFrame:
+    """Rows whose draw lies below a threshold that at least ``size`` rows pass.
+
+    Draws are uniform over the 64-bit range, so a threshold at the quantile size/rows plus a
+    margin keeps about ``size`` rows; the count is checked and the threshold widened if short.
+    Only these rows reach the final ordering, whatever the number of partitions.
+    """
+    fraction = min(1.0, size / rows * (1.1 + 3 / math.sqrt(size)))
+    while True:
+        if fraction >= 1.0:
+            return keyed
+        limit = -(2**63) + int(fraction * _HASH_SPAN)
+        cand = keyed.where(F.col("_draw") < F.lit(limit))
+        if cand.count() >= size:
+            return cand
+        fraction *= 2
+
 
 def sample_exact(df: DataFrame, size: int, seed: int, key: str) -> DataFrame:
     """Exactly ``min(size, rows)`` distinct rows, each equally likely, repeatable by seed.
 
     Each row draws a pseudo-random number from the seed and its unique ``key``; the rows with
-    the smallest draws are chosen.  Small samples use a top-k; large ones number the rows by
-    draw and keep those below ``size``, so no task holds more than its share.
+    the smallest draws are chosen.  A threshold on the draw first cuts the rows to about
+    ``size`` candidates; small samples then take a top-k of the candidates, large ones number
+    the candidates by draw and keep those below ``size``, so no task holds more than the
+    sample.
     """
-    draw = seeded_hash(seed, F.col(key))
-    keyed = df.withColumn("_draw", draw)
+    keyed = df.withColumn("_draw", seeded_hash(seed, F.col(key)))
+    rows = keyed.count()
+    if rows <= size:
+        return keyed.drop("_draw")
+    cand = _candidates(keyed, size, rows)
     if size <= TOP_K_SAMPLE_LIMIT:
-        return keyed.orderBy("_draw", key).limit(size).drop("_draw")
-    numbered = ordered_index(keyed, ["_draw", key], "_pos")
+        return cand.orderBy("_draw", key).limit(size).drop("_draw")
+    numbered = ordered_index(cand, ["_draw", key], "_pos")
     return numbered.where(F.col("_pos") < size).drop("_draw", "_pos")
 
 

@@ -97,3 +97,15 @@ def test_expand_ratings(spark, sf001):
         assert abs(shares[k] / len(generated) - k / 15) <= 0.01
     again = P.expand_ratings_from_catalog(spark, sf001).collect()
     assert sorted(map(key, again)) == sorted(map(key, rows))
+
+
+@pytest.mark.parametrize("size", [1, 10, 500, 999, 1000, 5000])
+def test_sample_exact_sizes(spark, size):
+    from cinelytics.operators.sampling import sample_exact
+
+    # made-up keys spread over several partitions
+    df = spark.createDataFrame([(f"k{i}",) for i in range(1000)], "k string").repartition(7)
+    got = [r.k for r in sample_exact(df, size, 42, "k").collect()]
+    assert len(got) == min(size, 1000) and len(set(got)) == len(got)
+    again = [r.k for r in sample_exact(df.coalesce(2), size, 42, "k").collect()]
+    assert sorted(got) == sorted(again)
