@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.operators.numbering import ordered_index
 from cinelytics.session import materialize
 
 # Caps up to this many keys are shipped to every task; the key list is bounded by the cap.
 BROADCAST_KEY_LIMIT = 1_000_000
+# Caps up to this many keys are picked with a top-n whose final merge runs in one task (at
+# most the cap per partition); larger caps number the keys with range partitions instead.
+TOP_N_LIMIT = 10_000
 
 
 def _order_value(order: Sequence[str]):
@@ -24,7 +28,10 @@ def first_keys(df: DataFrame, key: str, n: int, order: Sequence[str] = ("seq",))
     combined, so a hot key costs one row per task), then a top-n over those minima.
     """
     firsts = df.groupBy(key).agg(F.min(_order_value(order)).alias("_first"))
-    return firsts.orderBy("_first").limit(n).select(key)
+    if n <= TOP_N_LIMIT:
+        return firsts.orderBy("_first").limit(n).select(key)
+    numbered = ordered_index(firsts, ["_first"], "_pos")
+    return numbered.where(F.col("_pos") < n).select(key)
 
 
 def keep_first_keys(

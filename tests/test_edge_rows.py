@@ -105,3 +105,10 @@ def test_timing_summaries(spark):
     assert imp["q"].improvement_pct == pytest.approx(50.0)
     assert imp["zero"].improvement_pct is None
     assert imp["one"].baseline_avg is None and imp["one"].improvement_pct is None
+
+
+def test_large_caps_use_the_distributed_path(spark, edge, monkeypatch):
+    monkeypatch.setattr(reduction, "TOP_N_LIMIT", 0)
+    assert seqs(reduction.limit_users(edge, 2)) == [1, 2, 3, 7]
+    assert seqs(reduction.limit_users(edge, 3)) == [1, 2, 3, 4, 7]
+    assert seqs(reduction.reduce_ratings(edge, 2, 1)) == [1]
