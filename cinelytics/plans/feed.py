@@ -119,7 +119,10 @@ def processing_report(
         "unique_movies_final",
     )
     write_json_lines(report.coalesce(1), f"{output}/report")
-    samples = documents.user_rating_lists(clean, FEED_ORDER).orderBy("user_id").limit(3)
+    # nest only the three sampled users' rows
+    lowest = clean.select("user_id").distinct().orderBy("user_id").limit(3)
+    sampled = clean.join(F.broadcast(lowest), "user_id", "left_semi")
+    samples = documents.user_rating_lists(sampled, FEED_ORDER)
     write_json_lines(documents.to_export_documents(samples), f"{output}/samples")
     return spark.read.schema(report.schema).json(f"{output}/report")
 
