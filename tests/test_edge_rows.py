@@ -1,7 +1,6 @@
 """Hand-built rows with nulls, repeats, dirty genres and out-of-range ratings."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from cinelytics.operators import cleansing, documents, reduction, statistics, timing
 from cinelytics.schemas import RATINGS
