@@ -6,7 +6,6 @@ from cinelytics.functions.ratings import (
     is_trainable_rating,
     rating_category,
     seeded_hash,
-    seeded_unit_draw,
 )
 
 __all__ = [
@@ -16,5 +15,4 @@ __all__ = [
     "is_trainable_rating",
     "rating_category",
     "seeded_hash",
-    "seeded_unit_draw",
 ]

@@ -36,10 +36,3 @@ def seeded_hash(seed: int, *cols: Column | str) -> Column:
     """A 64-bit hash of the seed and the given values; the same inputs give the same value on
     every run, partitioning and row order."""
     return F.xxhash64(F.lit(int(seed)), *cols)
-
-
-def seeded_unit_draw(seed: int, *cols: Column | str) -> Column:
-    """A repeatable draw in [0, 1) from the seed and the given values."""
-    h = seeded_hash(seed, *cols)
-    # keep 53 bits so the quotient is exact in a double
-    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
