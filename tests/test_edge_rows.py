@@ -111,3 +111,16 @@ def test_large_caps_use_the_distributed_path(spark, edge, monkeypatch):
     assert seqs(reduction.limit_users(edge, 2)) == [1, 2, 3, 7]
     assert seqs(reduction.limit_users(edge, 3)) == [1, 2, 3, 4, 7]
     assert seqs(reduction.reduce_ratings(edge, 2, 1)) == [1]
+
+
+def test_strip_matches_python_for_every_space_character(spark):
+    import sys
+
+    from cinelytics.functions.text import strip_unicode
+
+    spaces = [chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace()]
+    others = ["​", "᠎", "﻿", "x", "é"]
+    texts = [f"{c}Drama{c}" for c in spaces + others] + ["".join(spaces), " \t\xa0 "]
+    df = spark.createDataFrame([(t,) for t in texts], "g string")
+    got = [r[0] for r in df.select(strip_unicode("g")).collect()]
+    assert got == [t.strip() for t in texts]
