@@ -90,6 +90,11 @@ def fit(
     return als.fit(train)
 
 
+def load(path: str) -> ALSModel:
+    """A model saved with ``model.write().save(path)``, for scoring in a later job."""
+    return ALSModel.load(path)
+
+
 def predict(model: ALSModel, rows: DataFrame) -> DataFrame:
     """Score rows whose user and movie both have factors; other rows are dropped."""
     return model.transform(rows).withColumn("prediction", F.col("prediction").cast("float"))

@@ -156,3 +156,12 @@ def test_users_per_movie_lists(spark, trained):
     ).collect()
     assert all(1 <= r.position <= 3 for r in flat)
     assert len(flat) == 3 * len(lists)
+
+
+def test_saved_model_scores_the_same(spark, trained):
+    t = trained
+    again = rec.load(t.model_path)
+    test = t.prepared.side("test")
+    a = {(r.seq, r.prediction) for r in rec.predict(t.model, test).collect()}
+    b = {(r.seq, r.prediction) for r in rec.predict(again, test).collect()}
+    assert a == b and a
