@@ -1,7 +1,8 @@
 """Consecutive numbering of rows in a global order, without a single-partition window.
 
 The rows are range-partitioned on the order and sorted within each partition; every row gets
-its position inside its partition, the partitions' row counts (one small row per partition)
+its position inside its partition (adaptive execution may merge neighbouring range partitions
+by size, which keeps them in order), the partitions' row counts (one small row per partition)
 give each partition's starting offset, and the offsets are added back with a broadcast join
 whose size is the number of partitions.  Positions are stored with the rows before the counts
 are taken, so both read the same numbering even if a task is re-run.
@@ -26,12 +27,10 @@ def ordered_index(
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: 0, 1, 2 ... in ``order``.  Rows equal in ``order`` get adjacent numbers."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
     )
     tagged = materialize(tagged, "ordered-index")
@@ -58,12 +57,10 @@ def ordered_offsets(
     The same partition-offset scheme as ``ordered_index``, with sums in place of counts; the
     within-partition running sum is a window partitioned by the range partition.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
     )
     tagged = materialize(tagged, "ordered-offsets")

@@ -165,3 +165,22 @@ def test_saved_model_scores_the_same(spark, trained):
     a = {(r.seq, r.prediction) for r in rec.predict(t.model, test).collect()}
     b = {(r.seq, r.prediction) for r in rec.predict(again, test).collect()}
     assert a == b and a
+
+
+def test_numbering_survives_adaptive_coalescing(spark):
+    from cinelytics.operators.numbering import ordered_index
+
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                           "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4096")
+    try:
+        # made-up keys in scrambled order over many partitions
+        df = spark.createDataFrame([((i * 7919) % 20011,) for i in range(20000)], "k bigint")
+        rows = ordered_index(df.repartition(9), ["k"], "i").collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    by_index = [r.k for r in sorted(rows, key=lambda r: r.i)]
+    assert sorted(r.i for r in rows) == list(range(20000))
+    assert by_index == sorted(by_index)
