@@ -63,9 +63,11 @@ def build_collections(spark: SparkSession, root: str, store_root: str | None = N
     4.5) are written to the store's ``_reports`` folder.  Returns the stored movies.
     """
     store = CollectionStore(spark, store_root or scratch_path(spark, "collections"))
-    clean = cleansed(spark, root)
+    # cleansed rows and movie documents are stored once in scratch space (not in the store):
+    # every collection reads them, and the key check runs on the very documents written
+    clean = materialize(cleansed(spark, root), "build-cleansed")
+    movies = materialize(documents.movie_documents(clean), "build-movies")
     users = documents.user_documents(clean)
-    movies = documents.movie_documents(clean)
     ratings = documents.rating_documents(clean)
     repeated = C.repeated_keys("movie_id", movies).limit(1).collect()
     if repeated:
