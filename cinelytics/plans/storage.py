@@ -63,6 +63,8 @@ def build_collections(spark: SparkSession, root: str, store_root: str | None = N
     4.5) are written to the store's ``_reports`` folder.  Returns the stored movies.
     """
     store = CollectionStore(spark, store_root or scratch_path(spark, "collections"))
+    if store.collections():
+        raise ValueError(f"store {store.root} is not empty: {store.collections()}")
     # cleansed rows and movie documents are stored once in scratch space (not in the store):
     # every collection reads them, and the key check runs on the very documents written
     clean = materialize(cleansed(spark, root), "build-cleansed")

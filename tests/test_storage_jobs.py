@@ -71,6 +71,8 @@ def test_build_collections(spark, sf001):
     assert_same(store.read("users"), sf001, R.USER_DOCUMENTS_SQL)
     counts = {r.collection: r.documents for r in spark.read.parquet(f"{root}/_reports/collection_counts").collect()}
     assert counts["movies"] == movies.count()
+    with pytest.raises(ValueError):
+        storage.build_collections(spark, sf001, store_root=root)
 
 
 def test_build_collections_refuses_repeated_movie_ids(spark, monkeypatch):
