@@ -12,6 +12,7 @@ from cinelytics.session import scratch_path
 from cinelytics.sources import feed
 from cinelytics.sources.files import write_json_lines, write_parquet
 from cinelytics.sources.store import CollectionStore
+from cinelytics.plans.sql import strip_sql
 from cinelytics.sources.tables import FEED, RATINGS, read_table, table_path
 
 # Input order of landed rows: file, then line.
@@ -189,3 +190,91 @@ def append_ratings(spark: SparkSession, root: str, store_root: str | None = None
     new_rows = ingest_rating_feed(spark, root)
     store.append("ratings", number_new_ratings(existing, new_rows))
     return store.read("ratings").select(*RATINGS_COLUMNS)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+_F = '("(?:[^"]|"")*"|[^,"]*)'
+_UNQUOTE = "CASE WHEN {f} LIKE '\"%' THEN replace(substr({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END"
+_ID_OK = "({f} = '' OR (regexp_full_match({f}, '[+-]?[0-9]+') AND TRY_CAST({f} AS BIGINT) IS NOT NULL))"
+_RATING_OK = (
+    "({f} IN ('', 'NA') OR regexp_full_match({f}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))"
+)
+
+FEED_CLASSIFIED_CTE = f"""
+stripped AS (
+  SELECT feed_file, line_no, line,
+         regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', '') AS t
+  FROM rating_feed),
+split AS (
+  SELECT *, regexp_extract(t, '^{_F},{_F},{_F},{_F},{_F}$', ['a', 'b', 'c', 'd', 'e']) AS f,
+         regexp_full_match(t, '{_F},{_F},{_F},{_F},{_F}') AS five
+  FROM stripped),
+fields AS (
+  SELECT feed_file, line_no, t, five,
+         {_UNQUOTE.format(f='f.a')} AS a, {_UNQUOTE.format(f='f.b')} AS b,
+         {_UNQUOTE.format(f='f.c')} AS c, {_UNQUOTE.format(f='f.d')} AS d,
+         {_UNQUOTE.format(f='f.e')} AS e
+  FROM split),
+classified AS (
+  SELECT *,
+         CASE WHEN t = '' THEN 'empty'
+              WHEN t = 'userID,movieID,title,genre,rating' THEN 'header'
+              WHEN five AND {_ID_OK.format(f='a')} AND {_ID_OK.format(f='b')}
+                   AND {_RATING_OK.format(f='e')} THEN 'good'
+              ELSE 'bad' END AS kind
+  FROM fields)"""
+
+_GOOD_SELECT = """
+SELECT feed_file, line_no,
+       CAST(NULLIF(a, '') AS BIGINT) AS user_id, CAST(NULLIF(b, '') AS BIGINT) AS movie_id,
+       NULLIF(c, '') AS title, NULLIF(d, '') AS genre,
+       CASE WHEN e IN ('', 'NA') THEN NULL ELSE CAST(e AS DOUBLE) END AS rating
+FROM classified WHERE kind = 'good'"""
+
+INGEST_RATING_FEED_SQL = f"WITH {FEED_CLASSIFIED_CTE} {_GOOD_SELECT}"
+
+FEED_QUALITY_REPORT_SQL = f"""WITH {FEED_CLASSIFIED_CTE}
+SELECT feed_file, count(*) AS lines,
+       count_if(kind = 'header') AS header_lines, count_if(kind = 'empty') AS empty_lines,
+       count_if(kind = 'good') AS good_rows, count_if(kind = 'bad') AS bad_rows
+FROM classified GROUP BY feed_file"""
+
+
+def _capped_clean_cte(max_users: int = 100, max_movies: int = 500) -> str:
+    first = "min({'f': feed_file, 'l': line_no})"
+    return f"""{FEED_CLASSIFIED_CTE},
+good AS ({_GOOD_SELECT}),
+first_users AS (SELECT user_id FROM good GROUP BY user_id ORDER BY {first} LIMIT {max_users}),
+user_rows AS (SELECT * FROM good g WHERE EXISTS (
+  SELECT 1 FROM first_users k WHERE k.user_id IS NOT DISTINCT FROM g.user_id)),
+first_movies AS (SELECT movie_id FROM user_rows GROUP BY movie_id ORDER BY {first} LIMIT {max_movies}),
+reduced AS (SELECT * FROM user_rows g WHERE EXISTS (
+  SELECT 1 FROM first_movies k WHERE k.movie_id IS NOT DISTINCT FROM g.movie_id)),
+clean AS (
+  SELECT feed_file, line_no, user_id, movie_id, title, {strip_sql('genre')} AS genre,
+         CAST(trunc(rating) AS INTEGER) AS rating
+  FROM reduced
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND title IS NOT NULL
+    AND genre IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+    AND rating >= 0 AND rating <= 5)"""
+
+
+USER_DOCUMENT_EXPORT_SQL = f"""WITH {_capped_clean_cte()}
+SELECT user_id,
+       list({{'movie_id': movie_id, 'title': title, 'genre': genre,
+              'rating': CAST(rating AS DOUBLE)}} ORDER BY feed_file, line_no) AS ratings
+FROM clean GROUP BY user_id ORDER BY user_id"""
+
+CLEANSE_AND_SUMMARISE_SQL = f"""WITH {_capped_clean_cte()}
+SELECT * FROM clean"""
+
+PROCESSING_REPORT_SQL = f"""WITH {_capped_clean_cte()}
+SELECT (SELECT count(*) FROM good) AS initial_rows,
+       (SELECT count(*) FROM reduced) AS reduced_rows,
+       (SELECT count(*) FROM clean) AS cleansed_rows,
+       (SELECT count(DISTINCT user_id) FROM clean) AS documents_created,
+       (SELECT count(DISTINCT user_id) FROM good) AS unique_users_initial,
+       (SELECT count(DISTINCT movie_id) FROM good) AS unique_movies_initial,
+       (SELECT count(DISTINCT user_id) FROM clean) AS unique_users_final,
+       (SELECT count(DISTINCT movie_id) FROM clean) AS unique_movies_final"""

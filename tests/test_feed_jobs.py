@@ -250,3 +250,22 @@ def test_generated_lines_parse_like_the_plain_parser(spark, lines):
         assert got[i + 1][0] == kind, line
         if kind == "good":
             assert got[i + 1][1] == row, line
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd", "sf0001"])
+def test_feed_jobs_match_sql(spark, request, which):
+    from tests.helpers import assert_same
+
+    root = request.getfixturevalue(which)
+    assert_same(P.ingest_rating_feed(spark, root), root, P.INGEST_RATING_FEED_SQL)
+    assert_same(P.feed_quality_report(spark, root), root, P.FEED_QUALITY_REPORT_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd", "sf0001"])
+def test_capped_feed_jobs_match_sql(spark, request, which):
+    from tests.helpers import assert_same
+
+    root = request.getfixturevalue(which)
+    assert_same(P.user_document_export(spark, root), root, P.USER_DOCUMENT_EXPORT_SQL, ordered=True)
+    assert_same(P.cleanse_and_summarise(spark, root), root, P.CLEANSE_AND_SUMMARISE_SQL)
+    assert_same(P.processing_report(spark, root), root, P.PROCESSING_REPORT_SQL)
