@@ -278,3 +278,13 @@ SELECT (SELECT count(*) FROM good) AS initial_rows,
        (SELECT count(DISTINCT movie_id) FROM good) AS unique_movies_initial,
        (SELECT count(DISTINCT user_id) FROM clean) AS unique_users_final,
        (SELECT count(DISTINCT movie_id) FROM clean) AS unique_movies_final"""
+
+APPEND_RATINGS_SQL = f"""WITH {FEED_CLASSIFIED_CTE},
+good AS ({_GOOD_SELECT})
+SELECT * FROM movie_ratings
+UNION ALL
+SELECT (SELECT coalesce(max(seq), 0) FROM movie_ratings)
+         + row_number() OVER (ORDER BY feed_file, line_no) AS seq,
+       user_id, movie_id, title, genre, rating,
+       CAST(NULL AS TIMESTAMPTZ) AS rated_at, CAST(NULL AS TIMESTAMPTZ) AS loaded_at
+FROM good"""

@@ -122,3 +122,7 @@ def restartable_ratings_load(
     """Load the ratings table into ``target`` in daily batches; returns the target content."""
     loader = DailyLoader(spark, target or scratch_path(spark, "ratings-load"))
     return loader.run(ratings_table(spark, root), days_per_job)
+
+
+# Reference SQL (DuckDB): after a completed run the target holds each distinct row once.
+RESTARTABLE_RATINGS_LOAD_SQL = "SELECT DISTINCT * FROM movie_ratings"

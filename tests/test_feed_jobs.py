@@ -269,3 +269,9 @@ def test_capped_feed_jobs_match_sql(spark, request, which):
     assert_same(P.user_document_export(spark, root), root, P.USER_DOCUMENT_EXPORT_SQL, ordered=True)
     assert_same(P.cleanse_and_summarise(spark, root), root, P.CLEANSE_AND_SUMMARISE_SQL)
     assert_same(P.processing_report(spark, root), root, P.PROCESSING_REPORT_SQL)
+
+
+def test_append_matches_sql(spark, odd):
+    from tests.helpers import assert_same
+
+    assert_same(P.append_ratings(spark, odd), odd, P.APPEND_RATINGS_SQL)

@@ -172,3 +172,7 @@ def test_ratings_csv_reader(spark, sf001):
     path = scratch_path(spark, "ratings-file")
     write_ratings_csv(src, path)
     assert spark_rows(read_ratings_csv(spark, path)) == spark_rows(src)
+
+
+def test_restartable_load_matches_sql(spark, odd):
+    assert_same(loading.restartable_ratings_load(spark, odd), odd, loading.RESTARTABLE_RATINGS_LOAD_SQL)
