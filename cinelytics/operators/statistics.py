@@ -65,6 +65,23 @@ def stats_by_level(clean: DataFrame) -> DataFrame:
     )
 
 
+def user_genre_affinity(clean: DataFrame) -> DataFrame:
+    """Per (user, genre): ratings, their share of the user's ratings, and the mean rating.
+
+    Two hash aggregates joined on user_id rather than a window per user, so a user with a
+    huge history is still combined map-side instead of landing whole in one task.
+    """
+    per_genre = clean.groupBy("user_id", "genre").agg(*_count_and_mean())
+    per_user = clean.groupBy("user_id").agg(F.count("*").alias("_total"))
+    return per_genre.join(per_user, "user_id").select(
+        "user_id",
+        "genre",
+        "rating_count",
+        (F.col("rating_count") / F.col("_total")).alias("share"),
+        "avg_rating",
+    )
+
+
 def rating_distribution(clean: DataFrame) -> DataFrame:
     """Rows per rating value that occurs, ascending."""
     return (

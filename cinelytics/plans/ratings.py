@@ -214,6 +214,18 @@ GENRE_STATS_SQL = f"""WITH {CLEAN_CTE}
 SELECT genre, count(*) AS rating_count, avg(rating) AS avg_rating FROM clean GROUP BY genre"""
 
 
+def user_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and genre: ratings, share of the user's ratings and mean rating."""
+    return statistics.user_genre_affinity(cleansed(spark, root))
+
+
+USER_GENRE_AFFINITY_SQL = f"""WITH {CLEAN_CTE}
+SELECT user_id, genre, count(*) AS rating_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY user_id) AS share,
+       avg(rating) AS avg_rating
+FROM clean GROUP BY user_id, genre"""
+
+
 def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Rows per rating value, ascending."""
     return statistics.rating_distribution(cleansed(spark, root))

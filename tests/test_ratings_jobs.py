@@ -22,6 +22,7 @@ CASES = [
     ("user_stats", R.USER_STATS_SQL, False),
     ("movie_stats", R.MOVIE_STATS_SQL, False),
     ("genre_stats", R.GENRE_STATS_SQL, False),
+    ("user_genre_affinity", R.USER_GENRE_AFFINITY_SQL, False),
     ("rating_distribution", R.RATING_DISTRIBUTION_SQL, True),
     ("genre_category_stats", R.GENRE_CATEGORY_STATS_SQL, True),
     ("top_genres_by_ratings", R.TOP_GENRES_BY_RATINGS_SQL, True),
