@@ -2,21 +2,24 @@
 
 Layout of the target folder::
 
-    data/batch=YYYY-MM-DD/...   the rows of one job: a run of consecutive UTC days of loaded_at,
-                                named by its last day
-    _committed/YYYY-MM-DD       the marker that commits that folder, listing its days
+    data/<last day>-<attempt id>/...   the rows of one job attempt: a run of consecutive UTC
+                                       days of loaded_at
+    _committed/YYYY-MM-DD              the marker that commits one attempt's folder (named on
+                                       its first line) for the run of days ending that day
 
 A job takes the next run of pending days (oldest first), keeps one row per seq (copies of a
-row are identical, so exact duplicates are removed), leaves out
-seqs the last committed folder already holds, and replaces its own folder whole.  Only then
-is the marker created.  Readers see only folders with a marker, so a run that stops half-way
-leaves nothing visible, and the restart, which resumes after the last marker, rewrites the
-folder from scratch.  Any number of stops and restarts neither loses nor doubles a row.
+row are identical, so exact duplicates are removed), leaves out seqs the last committed folder
+already holds, and writes a new folder of its own.  Only then is the marker created.  Readers
+see only folders a marker names, so a run that stops half-way leaves nothing visible, and the
+restart, which resumes after the last marker, writes the same days again into a fresh folder;
+the abandoned attempt is never read.  Any number of stops and restarts neither loses nor
+doubles a row, and nothing is deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,39 +49,54 @@ class DailyLoader:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def committed_batches(self) -> list[str]:
-        """Names (last days) of the committed folders, oldest first."""
+    def _markers(self) -> list[str]:
         fs, p = self._fs(self.markers)
         if not fs.exists(p):
             return []
         names = [st.getPath().getName() for st in fs.listStatus(p)]
         return sorted(n for n in names if len(n) == 10)
 
+    def _marker_folder(self, name: str) -> str:
+        fs, p = self._fs(f"{self.markers}/{name}")
+        stream = fs.open(p)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return reader.readLine()
+        finally:
+            stream.close()
+
+    def committed_folders(self) -> list[str]:
+        """The committed folders, oldest first."""
+        return [self._marker_folder(n) for n in self._markers()]
+
     def last_committed(self) -> dt.date | None:
-        names = self.committed_batches()
+        names = self._markers()
         return dt.date.fromisoformat(names[-1]) if names else None
 
-    def _commit(self, days: list[dt.date]) -> None:
+    def _commit(self, days: list[dt.date], folder: str) -> None:
         fs, p = self._fs(f"{self.markers}/{days[-1].isoformat()}")
-        out = fs.create(p, True)
+        out = fs.create(p, False)
         try:
-            out.write(bytearray("\n".join(d.isoformat() for d in days).encode("utf-8")))
+            lines = [folder] + [d.isoformat() for d in days]
+            out.write(bytearray("\n".join(lines).encode("utf-8")))
         finally:
             out.close()
 
-    def _read(self, batches: list[str]) -> DataFrame:
-        paths = [f"{self.data}/batch={b}" for b in batches]
+    def _read(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self.data}/{f}" for f in folders]
         return self.spark.read.schema(RATINGS).parquet(*paths)
 
     def committed(self) -> DataFrame:
         """The target's committed rows."""
-        batches = self.committed_batches()
-        if not batches:
+        folders = self.committed_folders()
+        if not folders:
             return self.spark.createDataFrame([], RATINGS)
-        return self._read(batches).select(*RATINGS_COLUMNS)
+        return self._read(folders).select(*RATINGS_COLUMNS)
 
-    def write_days(self, source: DataFrame, days: list[dt.date]) -> None:
-        """Write one job's folder for the given consecutive days, without committing it."""
+    def write_days(self, source: DataFrame, days: list[dt.date]) -> str:
+        """Write one job attempt's folder for the given consecutive days, without committing
+        it; returns the folder's name."""
         lo, hi = days[0], days[-1]
         # a range filter on the raw timestamp reaches the Parquet scan
         start = dt.datetime.combine(lo, dt.time(), tzinfo=dt.timezone.utc)
@@ -87,17 +105,16 @@ class DailyLoader:
             source.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
             .distinct()
         )
-        previous = self.committed_batches()
+        previous = self.committed_folders()
         if previous:
             # copies of a row share its loaded_at, so only the folder holding the day just
             # before this run can already contain one of its seqs
             batch = batch.join(self._read(previous[-1:]).select("seq"), "seq", "left_anti")
-        (
-            batch.select(*RATINGS_COLUMNS)
-            .sortWithinPartitions("seq")
-            .write.mode("overwrite")
-            .parquet(f"{self.data}/batch={hi.isoformat()}")
+        folder = f"{hi.isoformat()}-{uuid.uuid4().hex[:12]}"
+        batch.select(*RATINGS_COLUMNS).sortWithinPartitions("seq").write.parquet(
+            f"{self.data}/{folder}"
         )
+        return folder
 
     def run(self, source: DataFrame, days_per_job: int = 92, max_jobs: int | None = None) -> DataFrame:
         """Load every pending day of ``source``, oldest first; stop after ``max_jobs`` jobs."""
@@ -111,8 +128,7 @@ class DailyLoader:
             if max_jobs is not None and jobs >= max_jobs:
                 break
             chunk = days[i : i + days_per_job]
-            self.write_days(source, chunk)
-            self._commit(chunk)
+            self._commit(chunk, self.write_days(source, chunk))
         return self.committed()
 
 
