@@ -20,6 +20,7 @@ def test_primary_genre_edge_cases(spark):
 
     from cinelytics.functions.text import primary_genre
 
+    # made-up genre lists
     rows = [("Comedy,Drama",), (" Drama ,Romance",), ("\\N",), (None,), (" ,Drama",), ("Sci-Fi",)]
     df = spark.createDataFrame(rows, "genres string")
     got = [r[0] for r in df.select(primary_genre(F.col("genres"))).collect()]

@@ -79,6 +79,7 @@ def test_documents(edge):
 def test_rating_category(spark):
     from cinelytics.functions.ratings import rating_category
 
+    # made-up ratings
     df = spark.createDataFrame([(5,), (4,), (3,), (2,), (0,), (None,)], "rating int")
     got = [r[0] for r in df.select(rating_category("rating")).collect()]
     assert got == ["High", "High", "Medium", "Low", "Low", "Low"]

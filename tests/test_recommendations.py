@@ -81,6 +81,7 @@ def test_als_laws(spark, trained):
 
 
 def test_rmse_of_fixed_predictions(spark):
+    # made-up predictions with errors of +1 and -1
     df = spark.createDataFrame([(1.0, 2.0), (3.0, 2.0)], "rating float, prediction float")
     r = rec.rmse(df).first()
     assert r.rmse == pytest.approx(1.0) and r.scored_rows == 2

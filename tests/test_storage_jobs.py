@@ -107,6 +107,7 @@ def test_statistics_writeback(spark, sf001):
 
 def test_store_replace_with_empty_result(spark):
     store = CollectionStore(spark, scratch_path(spark, "store-test"))
+    # a made-up one-row collection
     df = spark.createDataFrame([(1, "a")], "k bigint, v string")
     store.replace("c", df)
     store.replace("c", df.limit(0))
