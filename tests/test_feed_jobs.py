@@ -225,7 +225,8 @@ from hypothesis import strategies as st
 
 _PIECES = st.sampled_from(
     ["", "1", "-7", "+3", "42", "99999999999999999999", "u5", "NA", "4.0", "3.5", ".5", "5.",
-     "x", "Été", " Drama ", "\t", '"', '""', '"a,b"', '"say ""hi"""', "a\"b", ",", "1e3", "﻿"]
+     "x", "Été", " Drama ", "\t", '"', '""', '"a,b"', '"say ""hi"""', "a\"b", ",", "1e3", "﻿",
+     "\r", "3\r", "\n"]
 )
 
 
@@ -275,3 +276,39 @@ def test_append_matches_sql(spark, odd):
     from tests.helpers import assert_same
 
     assert_same(P.append_ratings(spark, odd), odd, P.APPEND_RATINGS_SQL)
+
+
+def test_read_landed_files_keeps_line_numbers(spark):
+    import os
+
+    from cinelytics.session import scratch_path
+
+    landing = scratch_path(spark, "test-read-feed")
+    root = landing.removeprefix("file:")
+    os.makedirs(f"{root}/day=2/sub")
+    # made-up landed files: one with a byte-order mark and CR line ends, one ending in an empty line
+    with open(f"{root}/day=2/a.csv", "w", newline="") as fh:
+        fh.write("﻿userID,movieID,title,genre,rating\r\n1,2,x,y,3\r\n")
+    with open(f"{root}/day=2/sub/b.csv", "w", newline="") as fh:
+        fh.write("userID,movieID,title,genre,rating\n5,6,\"t, u\",g,4.5\n\n")
+    got = sorted(tuple(r) for r in feed.read_feed_files(spark, landing).collect())
+    assert got == [
+        ("day=2/a.csv", 1, "﻿userID,movieID,title,genre,rating\r"),
+        ("day=2/a.csv", 2, "1,2,x,y,3\r"),
+        ("day=2/sub/b.csv", 1, "userID,movieID,title,genre,rating"),
+        ("day=2/sub/b.csv", 2, '5,6,"t, u",g,4.5'),
+        ("day=2/sub/b.csv", 3, ""),
+    ]
+    rows = feed.good_rows(feed.classify_lines(feed.read_feed_files(spark, landing)).cache())
+    assert sorted((r.feed_file, r.line_no, r.title) for r in rows.collect()) == [
+        ("day=2/a.csv", 2, "x"), ("day=2/sub/b.csv", 2, "t, u")]
+
+
+def test_only_one_carriage_return_is_dropped(spark):
+    # made-up lines ending in one and two carriage returns
+    df = spark.createDataFrame(
+        [("f", 1, "1,2,x,y,3\r"), ("f", 2, "1,2,x,y,3\r\r")], "feed_file string, line_no bigint, line string"
+    )
+    got = {r.line_no: (r.kind, r.rating) for r in feed.classify_lines(df).collect()}
+    assert got[1] == ("good", 3.0)
+    assert got[2][0] == "bad"
