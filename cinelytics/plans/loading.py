@@ -119,9 +119,14 @@ class DailyLoader:
     def run(self, source: DataFrame, days_per_job: int = 92, max_jobs: int | None = None) -> DataFrame:
         """Load every pending day of ``source``, oldest first; stop after ``max_jobs`` jobs."""
         last = self.last_committed()
+        pending = source
+        if last is not None:
+            # only arrivals after the last committed day; the filter reaches the Parquet scan
+            after = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+            pending = source.where(F.col("loaded_at") >= F.lit(after))
         days = [
             r[0]
-            for r in source.select(utc_day().alias("d")).distinct().orderBy("d").collect()
+            for r in pending.select(utc_day().alias("d")).distinct().orderBy("d").collect()
             if r[0] is not None and (last is None or r[0] > last)
         ]
         for jobs, i in enumerate(range(0, len(days), days_per_job)):
