@@ -200,3 +200,24 @@ def flatten_lists(lists: DataFrame, owner: str, item: str, k: int) -> DataFrame:
         F.col(f"_e.{item}").alias("item_id"),
         F.col("_e.rating").alias("score"),
     )
+
+
+def coverage(model: ALSModel, n: int = 10) -> DataFrame:
+    """How many of the movies with factors appear in at least one user's top-``n`` list.
+
+    One row: movies, recommended_movies and coverage (their ratio).  The lists come from the
+    blocked all-user scoring; only the distinct recommended movie indexes are kept.
+    """
+    listed = (
+        model.recommendForAllUsers(n)
+        .select(F.explode("recommendations.movie_idx").alias("movie_idx"))
+        .distinct()
+        .agg(F.count("*").alias("recommended_movies"))
+    )
+    total = model.itemFactors.agg(F.count("*").alias("movies"))
+    both = total.unionByName(listed, allowMissingColumns=True).agg(
+        F.max("movies").alias("movies"), F.max("recommended_movies").alias("recommended_movies")
+    )
+    return both.withColumn(
+        "coverage", F.try_divide(F.col("recommended_movies"), F.col("movies"))
+    )

@@ -200,6 +200,11 @@ def recommend_for_movies(spark: SparkSession, root: str, n: int = 10) -> DataFra
     return rec.recommend_users(t.model, t.prepared.users, t.prepared.movies, n)
 
 
+def recommendation_coverage(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Share of the movies the model knows that appear in at least one user's top ``n``."""
+    return rec.coverage(train(spark, root).model, n)
+
+
 def flatten_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The first ``k`` entries of each user's list, one row per entry."""
     lists = recommend_for_users(spark, root)

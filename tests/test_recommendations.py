@@ -185,3 +185,20 @@ def test_numbering_survives_adaptive_coalescing(spark):
     by_index = [r.k for r in sorted(rows, key=lambda r: r.i)]
     assert sorted(r.i for r in rows) == list(range(20000))
     assert by_index == sorted(by_index)
+
+
+def test_coverage_against_brute_force(spark, trained):
+    import numpy as np
+
+    t = trained
+    f = rec.indexed_factors(t.model).collect()
+    users = np.array([r.features for r in f if r.kind == "user"])
+    movie_idx = np.array([r.idx for r in f if r.kind == "movie"])
+    movies = np.array([r.features for r in f if r.kind == "movie"])
+    scores = users @ movies.T
+    top = np.argsort(-scores, axis=1)[:, :10]
+    covered = set(movie_idx[top].ravel().tolist())
+    got = rec.coverage(t.model, 10).first()
+    assert got.movies == len(movie_idx)
+    assert abs(got.recommended_movies - len(covered)) <= 2
+    assert got.coverage == pytest.approx(got.recommended_movies / got.movies)
