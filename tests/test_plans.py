@@ -8,7 +8,8 @@ from cinelytics.plans import collections as C
 
 
 def executed_plan(df):
-    df.write.format("noop").mode("overwrite").save()
+    """The final physical plan, after running the frame's own query execution."""
+    df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -44,3 +45,38 @@ def test_caps_broadcast_a_bounded_key_set(spark, sf001):
     plan = executed_plan(ratings.reduce_ratings(spark, sf001))
     assert plan.count("LeftSemi") >= 2
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_hot_movie_join_is_split_by_adaptive_execution(spark):
+    from cinelytics.operators import recommend
+    from cinelytics.session import scratch_path
+
+    keys = ("spark.sql.autoBroadcastJoinThreshold",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+            "spark.sql.adaptive.coalescePartitions.enabled",
+            "spark.sql.shuffle.partitions")
+    old = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1024")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1024")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        # made-up ratings where movie 1 holds a third of all rows
+        rows = [(i, i % 997, 1 if i % 3 == 0 else i % 500 + 2, 4.0) for i in range(60000)]
+        path = scratch_path(spark, "skewed-ratings")
+        spark.createDataFrame(rows, "seq bigint, user_id bigint, movie_id bigint, rating double") \
+            .write.parquet(path)
+        df = spark.read.parquet(path)
+        users = recommend.dense_index(df, "user_id")
+        movies = recommend.dense_index(df, "movie_id")
+        encoded = recommend.encode(df, users, movies)
+        plan = executed_plan(encoded)
+        assert encoded.count() == 60000
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert "isFinalPlan=true" in plan
+    # the hot movie's shuffle partition is split across tasks
+    assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan
