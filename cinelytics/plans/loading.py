@@ -147,3 +147,26 @@ def restartable_ratings_load(
 
 # Reference SQL (DuckDB): after a completed run the target holds each distinct row once.
 RESTARTABLE_RATINGS_LOAD_SQL = "SELECT DISTINCT * FROM movie_ratings"
+
+
+def late_arrival_report(spark: SparkSession, root: str, late_after_hours: int = 24) -> DataFrame:
+    """Per UTC day of rating: rows, rows that arrived more than ``late_after_hours`` after they
+    were rated, and the longest delay in hours; sizes the lateness allowance of streaming jobs.
+    Rows without a rating time are left out."""
+    df = ratings_table(spark, root).where(F.col("rated_at").isNotNull())
+    delay_hours = (F.unix_micros("loaded_at") - F.unix_micros("rated_at")) / F.lit(3_600_000_000)
+    return (
+        df.groupBy(utc_day("rated_at").alias("day"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(delay_hours > late_after_hours).alias("late_rows"),
+            F.max(delay_hours).alias("max_delay_hours"),
+        )
+    )
+
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(timezone('UTC', rated_at) AS DATE) AS day, count(*) AS rows,
+       count_if((epoch_us(loaded_at) - epoch_us(rated_at)) / 3600000000 > 24) AS late_rows,
+       max((epoch_us(loaded_at) - epoch_us(rated_at)) / 3600000000) AS max_delay_hours
+FROM movie_ratings WHERE rated_at IS NOT NULL GROUP BY 1"""

@@ -177,3 +177,9 @@ def test_ratings_csv_reader(spark, sf001):
 
 def test_restartable_load_matches_sql(spark, odd):
     assert_same(loading.restartable_ratings_load(spark, odd), odd, loading.RESTARTABLE_RATINGS_LOAD_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_late_arrival_report_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(loading.late_arrival_report(spark, root), root, loading.LATE_ARRIVAL_REPORT_SQL)
