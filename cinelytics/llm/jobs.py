@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import contamination, line_templates, packing, quality_model, quality_rules, simhash
+from cinelytics.llm import (
+    contamination,
+    line_templates,
+    packing,
+    passages,
+    quality_model,
+    quality_rules,
+    simhash,
+)
 from cinelytics.llm import languages as language_id
 from cinelytics.llm import repeated_bytes as rb
 from cinelytics.llm import token_counts as tokens
@@ -92,3 +100,8 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     pages = language_id.page_signs(read_table(spark, root, "pages"))
     rows = texts.unionByName(pages, allowMissingColumns=True)
     return language_id.identify(rows, language_id.train(documents))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words and more that nearly repeat one elsewhere in the documents."""
+    return passages.repeated_passages(read_table(spark, root, "documents"))

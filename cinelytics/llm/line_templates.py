@@ -1,8 +1,8 @@
 """Dropping lines that come from templates which other documents use too.
 
 Lines are parsed down a tree of fixed depth: by their number of tokens, then by their leading
-tokens, with numbers blanked out.  Lines in one leaf that mostly agree token by token are one
-template, whatever varies between them; a line unlike the leaf's own is a template by itself.
+tokens, with numbers blanked out.  Lines in one leaf that agree with its sample in four fifths of
+their length are one template, whatever varies in the rest; any other line is one by itself.
 """
 
 from __future__ import annotations
@@ -14,29 +14,35 @@ from cinelytics.session import materialize
 
 LEADING_TOKENS = 3
 MIN_TOKENS = 5  # shorter lines carry too little to tell a template
-MIN_AGREEMENT = 0.8
+PARTS, AGREEING_PARTS = 5, 4
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """A row per line long enough: the document's key, the line's number, tokens and tree leaf."""
-    blanked = F.regexp_replace(F.regexp_replace(F.trim("line"), r"\s+", " "), "[0-9]+", "0")
-    size = F.length("shape") - F.length(F.replace("shape", F.lit(" "), F.lit(""))) + 1
-    return (
+    """A row per line: the document's key, the line's number and size, tree leaf and contents.
+
+    ``exact`` stands for all tokens, ``parts`` for each fifth of them.
+    """
+    blanked = F.regexp_replace(
+        F.regexp_replace(F.trim("line"), r"[\t\f\r\x0B]+ *| {2,}", " "), "[0-9]+", "0"
+    )
+    split = (
         documents.select(
             F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), F.posexplode(F.split("text", "\n")).alias("number", "line")
         )
-        .select("id", "digest", "number", blanked.alias("shape"))
-        .withColumn("size", size)
-        .where(F.col("size") >= MIN_TOKENS)
-        .withColumn("leaf", F.xxhash64("size", F.substring_index("shape", " ", LEADING_TOKENS)))
-        .withColumn("exact", F.xxhash64("shape", "size"))
+        .select("id", "digest", "number", F.split(blanked, " ").alias("tokens"))
+        .withColumn("size", F.size("tokens"))
+    )
+    cut = lambda i: F.floor(F.col("size") * i / PARTS).cast("int")
+    return split.select(
+        "id", "digest", "number", "size",
+        F.xxhash64("size", F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
+        F.xxhash64("size", "tokens").alias("exact"),
+        F.array(*[F.xxhash64(F.slice("tokens", cut(i) + 1, cut(i + 1) - cut(i))) for i in range(PARTS)]).alias("parts"),
     )
 
 
-def _agreement(a: Column, b: Column) -> Column:
-    """Share of positions with the same token in two lines of one length."""
-    same = F.zip_with(F.split(a, " "), F.split(b, " "), lambda x, y: x == y)
-    return F.size(F.filter(same, lambda x: x)) / F.size(same)
+def _agreeing_parts(a: str, b: str) -> Column:
+    return sum((F.when(F.col(a)[i] == F.col(b)[i], 1).otherwise(0) for i in range(PARTS)), F.lit(0))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -45,30 +51,25 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     Earlier means with a smaller ``doc_id``; documents without one come last.  Of each template
     the first document keeps its lines, so no text disappears from the corpus.
     """
-    lines = _lines(documents)
+    lines = materialize(_lines(documents), "lines").where(F.col("size") >= MIN_TOKENS)
     order = F.coalesce("id", F.lit((1 << 63) - 1))
-    leaves = materialize(
+    leaves = (
         lines.groupBy("leaf")
         .agg(F.min(order).alias("first"), F.max(order).alias("last"), F.min("exact").alias("sample"), F.max("exact").alias("other"))
-        .where("first < last"),
-        "line-leaves",
+        .where("first < last")
+        .select("leaf", "sample", (F.col("sample") != F.col("other")).alias("varied"))
     )
-    # In most leaves all lines are equal; only the others are compared token by token.
-    varied = leaves.where("sample != other").select("leaf", "sample")
-    shared = lines.join(varied, "leaf")
-    samples = shared.where("exact = sample").groupBy("leaf").agg(F.min("shape").alias("model"))
+    shared = materialize(lines.drop("size").join(leaves, "leaf"), "shared-lines")
+    # In most leaves all lines are equal; only the others are compared with the leaf's sample.
+    varied = shared.where("varied").groupBy("leaf", "sample", "exact").agg(F.first("parts").alias("parts"))
+    models = varied.where("exact = sample").select("leaf", F.col("parts").alias("model"))
     alike = (
-        shared.groupBy("leaf", "exact").agg(F.min("shape").alias("shape"))
-        .join(samples, "leaf")
-        .where(_agreement(F.col("shape"), F.col("model")) >= MIN_AGREEMENT)
+        varied.join(models, "leaf")
+        .where(_agreeing_parts("parts", "model") >= AGREEING_PARTS)
         .select("exact", F.col("leaf").alias("merged"))
     )
-    found = materialize(
-        lines.join(leaves.select("leaf"), "leaf", "left_semi")
-        .select("id", "digest", "number", "exact")
-        .join(alike, "exact", "left")
-        .select("id", "digest", "number", F.coalesce("merged", "exact").alias("template")),
-        "shared-lines",
+    found = shared.join(alike, "exact", "left").select(
+        "id", "digest", "number", F.coalesce("merged", "exact").alias("template")
     )
     firsts = found.groupBy("template").agg(F.min(order).alias("first"))
     return found.join(firsts, "template").where(order > F.col("first")).select("id", "digest", "number")
@@ -81,11 +82,13 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     null text stays null and has no lines.
     """
     dropped = (
-        repeated_lines(documents).groupBy("id", "digest").agg(F.collect_set("number").alias("_dropped"))
+        repeated_lines(documents)
+        .groupBy(F.col("id").alias("_id"), F.col("digest").alias("_of"))
+        .agg(F.collect_set("number").alias("_dropped"))
     )
     keyed = documents.withColumn("_digest", F.xxhash64("text"))
     joined = keyed.join(
-        dropped, keyed.doc_id.eqNullSafe(dropped.id) & (keyed._digest == dropped.digest), "left"
+        dropped, keyed.doc_id.eqNullSafe(dropped._id) & (keyed._digest == dropped._of), "left"
     ).withColumn("_lines", F.split("text", "\n"))
     numbers = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
     rest = F.array_join(F.transform(numbers, lambda i: F.get("_lines", i)), "\n")
