@@ -84,28 +84,29 @@ def first_rows(
 def movie_documents(clean: DataFrame, order: str = "seq") -> DataFrame:
     """The movies collection: first title and genre, count, mean and a 1..5 histogram.
 
-    Ratings of 0 count in total_ratings and the mean but have no histogram bin.  Counts,
-    mean, histogram and the first seq are one hash aggregate; the first title and genre are
-    fetched with ``first_rows``.
+    Ratings of 0 count in total_ratings and the mean but have no histogram bin.  Rows are summed
+    up per movie, title and genre first, so one scan suffices and only sums are shuffled.
     """
-    histogram = F.struct(
-        *[F.count_if(F.col("rating") == k).alias(str(k)) for k in range(1, 6)]
-    )
-    rows = clean.where(F.col("movie_id").isNotNull())
-    stats = rows.groupBy("movie_id").agg(
-        F.min(order).alias("_first"),
-        F.count("*").alias("total_ratings"),
-        F.avg("rating").alias("average_rating"),
-        histogram.alias("rating_distribution"),
+    bins = [str(k) for k in range(1, 6)]
+    variants = (
+        clean.where(F.col("movie_id").isNotNull())
+        .groupBy("movie_id", "title", "genre")
+        .agg(
+            F.min(order).alias("_first"),
+            F.count("*").alias("_rows"),
+            F.sum("rating").alias("_sum"),
+            *[F.count_if(F.col("rating") == int(k)).alias(k) for k in bins],
+        )
     )
-    first = first_rows(rows, "movie_id", order, stats, ["title", "genre"])
-    return stats.join(first, "movie_id").select(
-        "movie_id",
-        "title",
-        "genre",
-        "total_ratings",
-        "average_rating",
-        "rating_distribution",
+    return (
+        variants.groupBy("movie_id")
+        .agg(
+            F.min_by(F.struct("title", "genre"), "_first").alias("_named"),
+            F.sum("_rows").alias("total_ratings"),
+            (F.sum("_sum") / F.sum("_rows")).alias("average_rating"),
+            F.struct(*[F.sum(k).alias(k) for k in bins]).alias("rating_distribution"),
+        )
+        .select("movie_id", "_named.title", "_named.genre", "total_ratings", "average_rating", "rating_distribution")
     )
 
 

@@ -33,7 +33,7 @@ def ingest(spark: SparkSession, lines: DataFrame, output: str) -> tuple[DataFram
     """
     classified = feed.classify_lines(lines)
     classified.write.mode("overwrite").partitionBy("kind").parquet(f"{output}/lines")
-    stored = spark.read.parquet(f"{output}/lines")
+    stored = spark.read.schema(classified.schema).parquet(f"{output}/lines")
     rows = feed.good_rows(stored.where(F.col("kind") == "good"))
     bad = feed.quarantine(stored.where(F.col("kind") == "bad"))
     return rows, bad

@@ -2,18 +2,16 @@
 
 Layout of the target folder::
 
-    data/<last day>-<attempt id>/...   the rows of one job attempt: a run of consecutive UTC
-                                       days of loaded_at
-    _committed/YYYY-MM-DD              the marker that commits one attempt's folder (named on
-                                       its first line) for the run of days ending that day
-
-A job takes the next run of pending days (oldest first), keeps one row per seq (copies of a
-row are identical, so exact duplicates are removed), leaves out seqs the last committed folder
-already holds, and writes a new folder of its own.  Only then is the marker created.  Readers
-see only folders a marker names, so a run that stops half-way leaves nothing visible, and the
-restart, which resumes after the last marker, writes the same days again into a fresh folder;
-the abandoned attempt is never read.  Any number of stops and restarts neither loses nor
-doubles a row, and nothing is deleted.
+    data/<last day>-<attempt id>/...   the rows of one job attempt: some UTC days of loaded_at
+    _committed/<last day>-<attempt id> the marker that commits the folder of the same name
+
+A job compares how many different seqs each day has in the source and in the committed folders.
+Days that differ are loaded, oldest first: new days, days that have filled up since, and rows
+without a loading time.  Of those days it takes one row per seq (copies of a row are identical)
+that no committed folder holds, writes a folder of its own, and only then creates the marker.
+Readers see only folders with a marker, so a run that stops half-way leaves nothing visible and
+the restart loads the same rows again into a fresh folder.  Any number of stops, restarts and late
+rows neither loses nor doubles a row, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -29,6 +27,7 @@ from cinelytics.schemas import RATINGS, RATINGS_COLUMNS
 from cinelytics.session import scratch_path
 
 _MICROS_PER_DAY = 86_400_000_000
+_UNDATED = "undated"  # in place of the day for rows without a loading time
 
 
 def utc_day(ts: str = "loaded_at") -> Column:
@@ -54,34 +53,15 @@ class DailyLoader:
         if not fs.exists(p):
             return []
         names = [st.getPath().getName() for st in fs.listStatus(p)]
-        return sorted(n for n in names if len(n) == 10)
-
-    def _marker_folder(self, name: str) -> str:
-        fs, p = self._fs(f"{self.markers}/{name}")
-        stream = fs.open(p)
-        try:
-            jvm = self.spark.sparkContext._jvm
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine()
-        finally:
-            stream.close()
-
-    def committed_folders(self) -> list[str]:
-        """The committed folders, oldest first."""
-        return [self._marker_folder(n) for n in self._markers()]
+        return sorted(n for n in names if not n.startswith("."))
 
     def last_committed(self) -> dt.date | None:
-        names = self._markers()
-        return dt.date.fromisoformat(names[-1]) if names else None
-
-    def _commit(self, days: list[dt.date], folder: str) -> None:
-        fs, p = self._fs(f"{self.markers}/{days[-1].isoformat()}")
-        out = fs.create(p, False)
-        try:
-            lines = [folder] + [d.isoformat() for d in days]
-            out.write(bytearray("\n".join(lines).encode("utf-8")))
-        finally:
-            out.close()
+        days = [n[:10] for n in self._markers() if not n.startswith(_UNDATED)]
+        return dt.date.fromisoformat(max(days)) if days else None
+
+    def _commit(self, folder: str) -> None:
+        fs, p = self._fs(f"{self.markers}/{folder}")
+        fs.create(p, False).close()
 
     def _read(self, folders: list[str]) -> DataFrame:
         paths = [f"{self.data}/{f}" for f in folders]
@@ -89,28 +69,37 @@ class DailyLoader:
 
     def committed(self) -> DataFrame:
         """The target's committed rows."""
-        folders = self.committed_folders()
+        folders = self._markers()
         if not folders:
             return self.spark.createDataFrame([], RATINGS)
         return self._read(folders).select(*RATINGS_COLUMNS)
 
-    def write_days(self, source: DataFrame, days: list[dt.date]) -> str:
-        """Write one job attempt's folder for the given consecutive days, without committing
-        it; returns the folder's name."""
-        lo, hi = days[0], days[-1]
-        # a range filter on the raw timestamp reaches the Parquet scan
-        start = dt.datetime.combine(lo, dt.time(), tzinfo=dt.timezone.utc)
-        end = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-        batch = (
-            source.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-            .distinct()
+    def pending_days(self, source: DataFrame) -> list[dt.date | None]:
+        """Days whose seqs are not all loaded, oldest first; None stands for no loading time."""
+        per_day = lambda df, n: df.groupBy(utc_day().alias("day")).agg(F.count_distinct("seq").alias(n))
+        have = per_day(source, "have").alias("a")
+        held = per_day(self.committed(), "held").alias("b")
+        differ = have.join(held, F.col("a.day").eqNullSafe(F.col("b.day")), "left").where(
+            F.col("have") > F.coalesce("held", F.lit(0))
         )
-        previous = self.committed_folders()
-        if previous:
-            # copies of a row share its loaded_at, so only the folder holding the day just
-            # before this run can already contain one of its seqs
-            batch = batch.join(self._read(previous[-1:]).select("seq"), "seq", "left_anti")
-        folder = f"{hi.isoformat()}-{uuid.uuid4().hex[:12]}"
+        return [r[0] for r in differ.select("a.day").orderBy("day").collect()]
+
+    def write_days(self, source: DataFrame, days: list[dt.date | None]) -> str:
+        """Write one job attempt's folder for the given days, without committing it; returns the
+        folder's name."""
+        dated = [d for d in days if d is not None]
+        chosen = F.col("loaded_at").isNull() if None in days else F.lit(False)
+        if dated:
+            # a range filter on the raw timestamp reaches the Parquet scan
+            start = dt.datetime.combine(min(dated), dt.time(), tzinfo=dt.timezone.utc)
+            end = dt.datetime.combine(max(dated) + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+            within = (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))
+            chosen = chosen | (within & utc_day().isin(dated))
+        # copies of a row share its loaded_at, so only rows of the same days can hold its seq
+        held = self.committed().where(chosen).select("seq")
+        batch = source.where(chosen).distinct().join(held, "seq", "left_anti")
+        last = max(dated).isoformat() if dated else _UNDATED
+        folder = f"{last}-{uuid.uuid4().hex[:12]}"
         batch.select(*RATINGS_COLUMNS).sortWithinPartitions("seq").write.parquet(
             f"{self.data}/{folder}"
         )
@@ -118,22 +107,11 @@ class DailyLoader:
 
     def run(self, source: DataFrame, days_per_job: int = 92, max_jobs: int | None = None) -> DataFrame:
         """Load every pending day of ``source``, oldest first; stop after ``max_jobs`` jobs."""
-        last = self.last_committed()
-        pending = source
-        if last is not None:
-            # only arrivals after the last committed day; the filter reaches the Parquet scan
-            after = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-            pending = source.where(F.col("loaded_at") >= F.lit(after))
-        days = [
-            r[0]
-            for r in pending.select(utc_day().alias("d")).distinct().orderBy("d").collect()
-            if r[0] is not None and (last is None or r[0] > last)
-        ]
+        days = self.pending_days(source)
         for jobs, i in enumerate(range(0, len(days), days_per_job)):
             if max_jobs is not None and jobs >= max_jobs:
                 break
-            chunk = days[i : i + days_per_job]
-            self._commit(chunk, self.write_days(source, chunk))
+            self._commit(self.write_days(source, days[i : i + days_per_job]))
         return self.committed()
 
 

@@ -56,12 +56,12 @@ def write_partitioned(
 ) -> None:
     """One folder per value of ``partition_by``; rows sorted by ``sort_by`` within each file.
 
-    Rows are clustered by the partition columns before sorting, so each task writes few
-    folders and every file is internally sorted, which lets Parquet statistics skip row
-    groups on lookups by the leading sort column.
+    Rows are dealt out by ranges of the partition and sort columns together, so each task writes
+    few folders, a large folder is written by many tasks, and every file is sorted, which lets
+    Parquet statistics skip row groups on lookups by the leading sort column.
     """
     (
-        df.repartition(*partition_by)
+        df.repartitionByRange(*partition_by, *sort_by)
         .sortWithinPartitions(*partition_by, *sort_by)
         .write.mode(mode)
         .partitionBy(*partition_by)

@@ -16,8 +16,8 @@ from cinelytics.plans.loading import utc_day
 from cinelytics.schemas import CLEAN_COLUMNS, RATINGS
 from cinelytics.streaming.sinks import changelog_writer, latest_by_key, run_to_end, snapshot
 
-# How far behind the newest arrival a re-delivered copy may still arrive.
-REDELIVERY_DELAY = "1 day"
+# For how long after a row was first read its copies are recognised.
+REDELIVERY_MEMORY = "90 days"
 
 
 def rating_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -30,9 +30,17 @@ def rating_stream(spark: SparkSession, source: str, files_per_trigger: int = 1)
 
 
 def without_redeliveries(stream: DataFrame) -> DataFrame:
-    """Each seq once.  Copies are identical, loaded_at included, so keying the state on
-    (seq, loaded_at) under a watermark on loaded_at is exact and lets old keys expire."""
-    return stream.withWatermark("loaded_at", REDELIVERY_DELAY).dropDuplicates(["seq", "loaded_at"])
+    """Each seq once.
+
+    The watermark follows the time of reading, not the rows' own times: a row is never late, so a
+    file that lands out of order loses nothing, and keys still expire.
+    """
+    return (
+        stream.withColumn("_read_at", F.current_timestamp())
+        .withWatermark("_read_at", REDELIVERY_MEMORY)
+        .dropDuplicatesWithinWatermark(["seq"])
+        .drop("_read_at")
+    )
 
 
 def ingest_ratings(

@@ -312,3 +312,13 @@ def test_only_one_carriage_return_is_dropped(spark):
     got = {r.line_no: (r.kind, r.rating) for r in feed.classify_lines(df).collect()}
     assert got[1] == ("good", 3.0)
     assert got[2][0] == "bad"
+
+
+def test_no_landed_lines(spark, tmp_path):
+    from cinelytics.schemas import FEED_LINES
+
+    spark.createDataFrame([], FEED_LINES).write.parquet(str(tmp_path / "rating_feed.parquet"))
+    root = str(tmp_path)
+    assert P.ingest_rating_feed(spark, root).collect() == []
+    assert P.user_document_export(spark, root).collect() == []
+    assert P.processing_report(spark, root).first()["initial_rows"] == 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.plans import loading, storage
 from cinelytics.plans import ratings as R
+from cinelytics.schemas import RATINGS
 from cinelytics.session import scratch_path
 from cinelytics.sources.store import CollectionStore
 from tests.helpers import assert_same, spark_rows
@@ -152,6 +153,31 @@ def test_restartable_load_survives_stops(spark, sf001):
     assert sorted(map(norm, rows), key=repr) == sorted(map(norm, _distinct_input(sf001)), key=repr)
 
 
+def test_restartable_load_takes_rows_that_arrive_later(spark):
+    day = lambda d, h=0: dt.datetime(2024, 5, d, h, tzinfo=dt.timezone.utc)
+    row = lambda seq, at: (seq, 1, 1, "t", "Drama", 3.0, None, at)
+    first = [row(1, day(2)), row(2, day(2, 1)), row(2, day(2, 1))]
+    later = [row(3, day(2, 9)), row(4, day(1)), row(5, None), row(6, day(3))]
+    loader = loading.DailyLoader(spark, scratch_path(spark, "late-load-test"))
+    loader.run(spark.createDataFrame(first, RATINGS))
+    everything = spark.createDataFrame(first + later, RATINGS)
+    for _ in range(2):
+        assert sorted(r.seq for r in loader.run(everything).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_partitioned_files_are_sorted(spark, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+    from cinelytics.sources.files import write_partitioned
+
+    rows = spark.range(4000).selectExpr("id % 3 as rating", "(id * 7919) % 4001 as user_id")
+    write_partitioned(rows, str(tmp_path / "t"), ["rating"], ["user_id"])
+    files = glob.glob(str(tmp_path / "t" / "*" / "*.parquet"))
+    users = [pq.ParquetFile(f).read().column("user_id").to_pylist() for f in files]
+    assert all(u == sorted(u) for u in users) and sum(map(len, users)) == 4000
+
+
 def test_title_catalog_tsv_roundtrip(spark, sf001):
     from cinelytics.sources.files import read_title_catalog, write_title_catalog
 

@@ -145,3 +145,21 @@ def test_changelog_snapshots_keep_the_latest_rows(spark):
     assert sinks.snapshot(spark, path, ["k"], every=2)
     got = {r.k: r.v for r in sinks.latest_by_key(spark, path, ["k"]).collect()}
     assert got == {1: 12, 2: 21}
+
+
+def test_file_that_lands_days_late_is_counted(spark, tmp_path):
+    import datetime as dt
+
+    from cinelytics.schemas import RATINGS
+    from cinelytics.streaming import ratings as late
+
+    paths = {k: str(tmp_path / k) for k in ("in", "out", "log", "chk", "chk2")}
+    at = lambda day: dt.datetime(2024, 5, day, tzinfo=dt.timezone.utc)
+    # made-up ratings; the second file holds an older row, the third repeats one of each
+    for rows in ([(1, 9), (2, 9)], [(3, 2)], [(1, 9), (3, 2)]):
+        table = [(seq, seq, 7, "t", "Drama", 4.0, at(day), at(day)) for seq, day in rows]
+        spark.createDataFrame(table, RATINGS).coalesce(1).write.mode("append").parquet(paths["in"])
+        got = late.ingest_ratings(spark, paths["in"], paths["out"], paths["chk"])
+        stats = late.movie_running_stats(spark, paths["in"], paths["log"], paths["chk2"])
+    assert sorted(r.seq for r in got.collect()) == [1, 2, 3]
+    assert stats.first()["rating_count"] == 3
