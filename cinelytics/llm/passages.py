@@ -22,6 +22,7 @@ from cinelytics.session import materialize
 SHINGLE_WORDS = 5
 # One odd factor per hash function.
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+PORTION = 200_000  # passages that one document is asked for at a time, about
 _PLACE = np.uint64((1 << 26) - 1)
 
 
@@ -153,16 +154,26 @@ def repeated_passages(documents: DataFrame, words: int = 50, similarity: float =
         F.struct("pair", F.lit(1).alias("side"), (F.col("first") - F.col("shift")).alias("first"), (F.col("last") - F.col("shift")).alias("last")).alias("s"),
     )
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        columns = ["pair", "side", "doc_id", "first", "hashes"]
+        return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list[tuple] = []
         for batch in batches:
             for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
                 hashes = (shingles(text) >> np.uint64(32)).astype("uint32").view("int32")
-                rows = [(s["pair"], s["side"], doc_id, s["first"], hashes[s["first"] : s["last"] + 1]) for s in wanted]
-                frame = pd.DataFrame(rows, columns=["pair", "side", "doc_id", "first", "hashes"])
-                yield frame.astype({"doc_id": "Int64"})
-
-    # A passage that very many others were compared with is asked for in portions.
-    wanted = own.unionByName(other).groupBy("key", F.floor(F.col("s.pair") / 4096)).agg(F.collect_list("s").alias("wanted"))
+                for s in wanted:
+                    rows.append((s["pair"], s["side"], doc_id, s["first"], hashes[s["first"] : s["last"] + 1]))
+                    if len(rows) == 2000:
+                        yield frame(rows)
+                        rows = []
+        if rows:
+            yield frame(rows)
+
+    # A document that very many others were compared with is asked in portions.
+    portion = F.pmod(F.xxhash64("s.pair"), F.lit(1 + stretches.count() // PORTION))
+    wanted = own.unionByName(other).groupBy("key", portion).agg(F.collect_list("s").alias("wanted"))
     sides = materialize(
         keyed.dropDuplicates(["key"]).join(wanted.select("key", "wanted"), "key").select("doc_id", "text", "wanted")
         .mapInPandas(read, "pair long, side int, doc_id long, first long, hashes array<int>"),
