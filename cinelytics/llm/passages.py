@@ -22,7 +22,7 @@ from cinelytics.session import materialize
 SHINGLE_WORDS = 5
 # One odd factor per hash function.
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-PORTION = 200_000  # passages that one document is asked for at a time, about
+PORTION = 5_000  # passages that one document is asked for at a time, about
 _PLACE = np.uint64((1 << 26) - 1)
 
 
@@ -79,6 +79,10 @@ def _windows(texts: DataFrame, length: int) -> DataFrame:
                     hashes *= np.uint64(factor)
                     if rows := compact_windows(hashes, length):
                         at = np.array(rows)
+                        # Passages of just this length around the smallest hash lie this close;
+                        # longer ones are joined from them.
+                        at[:, 0] = np.maximum(at[:, 0], at[:, 1] - length + 1)
+                        at[:, 2] = np.minimum(at[:, 2], at[:, 1] + length - 1)
                         mark = (hashes[at[:, 1]] + np.uint64(number)).view("int64")
                         found.append(np.column_stack([mark, np.full(len(at), key), at]))
             yield pd.DataFrame(np.concatenate(found), columns=["mark", "key", "first", "at", "last"])
@@ -122,13 +126,13 @@ def repeated_passages(documents: DataFrame, words: int = 50, similarity: float =
     """Passages of at least ``words`` words that nearly repeat one in another place.
 
     Returns ``doc_id``, ``first_word`` and ``n_words`` of each run of such words, and the smallest
-    ``other_doc_id`` that part of it repeats.  In each group of windows with one signature all are compared with
-    the same one, so a passage in thousands of documents gives thousands of rows, not their
-    square.  Null and short texts have no passages; rows without an id take part like others.
+    ``other_doc_id`` that part of it repeats.  In each group of windows with one signature all are
+    compared with the one of the smallest key, so a passage in thousands of documents gives
+    thousands of rows, not their square, and whole copies meet in the same document.  Null and short texts have no passages; rows without an id take part like others.
     """
     length = words - SHINGLE_WORDS + 1
     keyed = documents.where("text is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
-    windows = _windows(keyed.drop("doc_id"), length).withColumn("id", F.xxhash64("key", "at"))
+    windows = materialize(_windows(keyed.drop("doc_id"), length), "windows").withColumn("id", F.struct("key", "at"))
     groups = windows.groupBy("mark").agg(F.count("*").alias("n"), F.min("id").alias("one")).where("n > 1").drop("n")
     shared = materialize(windows.join(groups, "mark"), "shared-windows")
 
@@ -172,8 +176,10 @@ def repeated_passages(documents: DataFrame, words: int = 50, similarity: float =
             yield frame(rows)
 
     # A document that very many others were compared with is asked in portions.
-    portion = F.pmod(F.xxhash64("s.pair"), F.lit(1 + stretches.count() // PORTION))
-    wanted = own.unionByName(other).groupBy("key", portion).agg(F.collect_list("s").alias("wanted"))
+    asked = own.unionByName(other)
+    busy = asked.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PORTION)
+    portion = F.pmod(F.xxhash64("s.pair"), F.lit(1) + F.floor(F.coalesce("n", F.lit(0)) / PORTION))
+    wanted = asked.join(busy, "key", "left").groupBy("key", portion).agg(F.collect_list("s").alias("wanted"))
     sides = materialize(
         keyed.dropDuplicates(["key"]).join(wanted.select("key", "wanted"), "key").select("doc_id", "text", "wanted")
         .mapInPandas(read, "pair long, side int, doc_id long, first long, hashes array<int>"),
