@@ -179,7 +179,8 @@ def repeated_passages(documents: DataFrame, words: int = 50, similarity: float =
     asked = own.unionByName(other)
     busy = asked.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PORTION)
     portion = F.pmod(F.xxhash64("s.pair"), F.lit(1) + F.floor(F.coalesce("n", F.lit(0)) / PORTION))
-    wanted = asked.join(busy, "key", "left").groupBy("key", portion).agg(F.collect_list("s").alias("wanted"))
+    dealt = asked.join(busy, "key", "left").select("key", "s", portion.alias("portion")).repartition("key", "portion")
+    wanted = dealt.groupBy("key", "portion").agg(F.collect_list("s").alias("wanted"))
     sides = materialize(
         keyed.dropDuplicates(["key"]).join(wanted.select("key", "wanted"), "key").select("doc_id", "text", "wanted")
         .mapInPandas(read, "pair long, side int, doc_id long, first long, hashes array<int>"),
