@@ -211,7 +211,8 @@ def user_history_chunks(
         "genre": F.col("genre"),
         "rating": F.col("rating").cast("int"),
     }
-    return placed.groupBy("user_id", "chunk").agg(
+    # Dealt by chunk as well, so that the join above can split a hot user and no task gets all of them.
+    return placed.repartition("user_id", "chunk").groupBy("user_id", "chunk").agg(
         F.min("_local").alias("first_position"),
         _ordered_list(["_local"], fields).alias("entries"),
     )

@@ -9,10 +9,11 @@ dictionaries.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.operators.numbering import ordered_index
+from cinelytics.session import materialize
 
 # Model settings of the standard run.
 RANK = 10
@@ -59,6 +60,32 @@ def decode(encoded: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame
     )
 
 
+class UntrainedModel:
+    """Stands in for a model when there are no training rows: it knows no user and no movie."""
+
+    def __init__(self, spark: SparkSession):
+        self.userFactors = self.itemFactors = spark.createDataFrame([], "id int, features array<float>")
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("float"))
+
+    def _no_lists(self, owner: str, item: str) -> DataFrame:
+        schema = f"{owner} int, recommendations array<struct<{item}: int, rating: float>>"
+        return self.userFactors.sparkSession.createDataFrame([], schema)
+
+    def recommendForAllUsers(self, n: int) -> DataFrame:
+        return self._no_lists("user_idx", "movie_idx")
+
+    def recommendForAllItems(self, n: int) -> DataFrame:
+        return self._no_lists("movie_idx", "user_idx")
+
+    def recommendForUserSubset(self, users: DataFrame, n: int) -> DataFrame:
+        return self._no_lists("user_idx", "movie_idx")
+
+
+Model = ALSModel | UntrainedModel
+
+
 def fit(
     train: DataFrame,
     rank: int = RANK,
@@ -66,13 +93,15 @@ def fit(
     reg_param: float = REG_PARAM,
     seed: int = SEED,
     blocks: int | None = None,
-) -> ALSModel:
+) -> Model:
     """Explicit-feedback ALS on (user_idx, movie_idx, rating) rows.
 
     Ratings and factors are split into ``blocks`` user and item blocks (default: the
     session's default parallelism), so the work of each half-iteration spreads over the
     whole cluster rather than a fixed handful of tasks.
     """
+    if train.isEmpty():
+        return UntrainedModel(train.sparkSession)
     blocks = blocks or max(1, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         numUserBlocks=blocks,
@@ -95,7 +124,7 @@ def load(path: str) -> ALSModel:
     return ALSModel.load(path)
 
 
-def predict(model: ALSModel, rows: DataFrame) -> DataFrame:
+def predict(model: Model, rows: DataFrame) -> DataFrame:
     """Score rows whose user and movie both have factors; other rows are dropped."""
     return model.transform(rows).withColumn("prediction", F.col("prediction").cast("float"))
 
@@ -115,7 +144,7 @@ def mean_baseline_rmse(predictions: DataFrame, train: DataFrame) -> DataFrame:
     return predictions.agg(F.sqrt(F.avg(err * err)).alias("mean_rmse"))
 
 
-def factors(model: ALSModel, users: DataFrame, movies: DataFrame) -> DataFrame:
+def factors(model: Model, users: DataFrame, movies: DataFrame) -> DataFrame:
     """(kind, id, features) for every user and movie the model has factors for."""
     u = model.userFactors.select(F.col("id").alias("idx"), "features").join(users, "idx")
     m = model.itemFactors.select(F.col("id").alias("idx"), "features").join(movies, "idx")
@@ -124,13 +153,50 @@ def factors(model: ALSModel, users: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def indexed_factors(model: ALSModel) -> DataFrame:
+def indexed_factors(model: Model) -> DataFrame:
     """(kind, idx, features) as the model holds them."""
     u = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").alias("idx"), "features")
     m = model.itemFactors.select(F.lit("movie").alias("kind"), F.col("id").alias("idx"), "features")
     return u.unionByName(m)
 
 
+def _exact_lists(lists: DataFrame, more, owner: str, item: str, n: int) -> DataFrame:
+    """Lists of exactly the best ``n``, equal scores going to the smaller index.
+
+    ``lists`` were asked for ``n + 1`` entries.  Where the last of them still ties with the n-th,
+    other items may tie too, so ``more(owners, entries)`` gives those owners longer lists until
+    the last score is lower or all items are listed.
+    """
+    asked, settled = n + 1, None
+    nth, last = F.get("recommendations", F.lit(n - 1)), F.try_element_at("recommendations", F.lit(-1))
+    while True:
+        lists = materialize(lists, "top-lists")
+        tied: Column = (F.size("recommendations") == asked) & (nth["rating"] == last["rating"])
+        done = lists.where(~F.coalesce(tied, F.lit(False)))
+        settled = done if settled is None else settled.unionByName(done)
+        unsettled = lists.where(tied).select(owner)
+        if unsettled.isEmpty():
+            break
+        asked *= 4
+        lists = more(unsettled, asked)
+    # Dense indexes ascend with the ids they stand for.
+    ranked = F.array_sort(
+        F.transform("recommendations", lambda e: F.struct((-e["rating"]).alias("below"), e[item].alias("idx")))
+    )
+    best = F.transform(
+        F.slice(ranked, 1, n), lambda e: F.struct(e["idx"].alias(item), (-e["below"]).alias("rating"))
+    )
+    return settled.select(owner, best.alias("recommendations"))
+
+
+def _lists_for_users(model: Model, n: int, chosen: DataFrame | None = None) -> DataFrame:
+    if chosen is None:
+        lists = model.recommendForAllUsers(n + 1)
+    else:
+        lists = model.recommendForUserSubset(chosen, n + 1)
+    return _exact_lists(lists, model.recommendForUserSubset, "user_idx", "movie_idx", n)
+
+
 def _relabel_lists(
     lists: DataFrame,
     owner_col: str,
@@ -167,25 +233,29 @@ def _relabel_lists(
 
 
 def recommend_movies(
-    model: ALSModel, users: DataFrame, movies: DataFrame, n: int = 10, subset: DataFrame | None = None
+    model: Model, users: DataFrame, movies: DataFrame, n: int = 10, subset: DataFrame | None = None
 ) -> DataFrame:
     """Top ``n`` movies per user (already rated ones included), with original ids.
 
     ``subset`` is a frame of user_id values; without it every user with factors gets a list.
     """
-    if subset is None:
-        lists = model.recommendForAllUsers(n)
-    else:
-        chosen = subset.select("user_id").join(
-            users.select(F.col("id").alias("user_id"), F.col("idx").alias("user_idx")), "user_id"
-        )
-        lists = model.recommendForUserSubset(chosen.select("user_idx"), n)
+    chosen = None
+    if subset is not None:
+        index = users.select(F.col("id").alias("user_id"), F.col("idx").alias("user_idx"))
+        chosen = subset.select("user_id").join(index, "user_id").select("user_idx")
+    lists = _lists_for_users(model, n, chosen)
     return _relabel_lists(lists, "user_idx", users, "movie_idx", movies, "user_id", "movie_id")
 
 
-def recommend_users(model: ALSModel, users: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
+def recommend_users(model: Model, users: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` users per movie, with original ids."""
-    lists = model.recommendForAllItems(n)
+    lists = _exact_lists(
+        model.recommendForAllItems(n + 1),
+        lambda movies, entries: model.recommendForItemSubset(movies, entries),
+        "movie_idx",
+        "user_idx",
+        n,
+    )
     return _relabel_lists(lists, "movie_idx", movies, "user_idx", users, "movie_id", "user_id")
 
 
@@ -202,14 +272,14 @@ def flatten_lists(lists: DataFrame, owner: str, item: str, k: int) -> DataFrame:
     )
 
 
-def coverage(model: ALSModel, n: int = 10) -> DataFrame:
+def coverage(model: Model, n: int = 10) -> DataFrame:
     """How many of the movies with factors appear in at least one user's top-``n`` list.
 
     One row: movies, recommended_movies and coverage (their ratio).  The lists come from the
     blocked all-user scoring; only the distinct recommended movie indexes are kept.
     """
     listed = (
-        model.recommendForAllUsers(n)
+        _lists_for_users(model, n)
         .select(F.explode("recommendations.movie_idx").alias("movie_idx"))
         .distinct()
         .agg(F.count("*").alias("recommended_movies"))

@@ -188,6 +188,9 @@ def collection_stats(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("collection", F.lit(name))
         )
         per_file = files if per_file is None else per_file.unionByName(files)
+    # A row without a file for each collection, so that an empty one is listed too.
+    names = spark.createDataFrame([(name, 0, 0) for name in parts], "collection string, documents long, file_size long")
+    per_file = per_file.unionByName(names, allowMissingColumns=True)
     return (
         per_file.rollup("collection")
         .agg(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +19,8 @@ SPLIT_SEED = 42
 
 @dataclass
 class Prepared:
-    """Trainable rows with their dense indexes and split."""
+    """Encoded ratings with their split, and the indexes that they are encoded by."""
 
-    trainable: DataFrame  # seq, user_id, movie_id, title, genre, rating, split
     users: DataFrame  # id, idx
     movies: DataFrame  # id, idx
     encoded: DataFrame  # seq, user_idx, movie_idx, rating, split
@@ -37,35 +35,57 @@ def prepare(
     max_users: int | None = None,
     max_movies: int | None = None,
     seed: int = SPLIT_SEED,
+    output: str | None = None,
 ) -> Prepared:
     """Filter trainable rows, optionally cap them, number ids densely, encode and split.
 
-    The encoded rows are stored once, so training, scoring and reporting read the same rows.
+    Encoded rows and indexes are stored once, under ``output``, so training, scoring and
+    reporting read the same rows.
     """
+    output = output or scratch_path(spark, "encoded-ratings")
     trainable = trainable_ratings(ratings_table(spark, root))
     trainable = reduction.reduce_ratings(trainable, max_users, max_movies)
     trainable = split_by_pair(trainable, seed).select(
         "seq", "user_id", "movie_id", "title", "genre", "rating", "split"
     )
     users, movies = rec.dense_id_index(trainable)
-    encoded = materialize(rec.encode(trainable, users, movies, keep=("split",)), "encoded-ratings")
-    return Prepared(trainable, users, movies, encoded)
+    users.write.parquet(f"{output}/users")
+    movies.write.parquet(f"{output}/movies")
+    stored = [spark.read.parquet(f"{output}/{side}") for side in ("users", "movies")]
+    rec.encode(trainable, *stored, keep=("split",)).write.parquet(f"{output}/encoded")
+    return stored_rows(spark, output)
+
+
+def stored_rows(spark: SparkSession, path: str) -> Prepared:
+    """What ``prepare`` stored under ``path``."""
+    return Prepared(*[spark.read.parquet(f"{path}/{part}") for part in ("users", "movies", "encoded")])
 
 
 @dataclass
 class Trained:
     prepared: Prepared
-    model: ALSModel
-    model_path: str
+    model: rec.Model
+    folder: str  # where both are saved
 
 
-def train(spark: SparkSession, root: str, **caps) -> Trained:
-    """Prepare the rows, fit ALS on the training side and save the model."""
-    prepared = prepare(spark, root, **caps)
+def train(spark: SparkSession, root: str, output: str | None = None, **caps) -> Trained:
+    """Prepare the rows, fit ALS on the training side and save both under ``output``."""
+    output = output or scratch_path(spark, "als-model")
+    prepared = prepare(spark, root, output=output, **caps)
     model = rec.fit(prepared.side("train"))
-    path = scratch_path(spark, "als-model")
-    model.write().save(path)
-    return Trained(prepared, model, path)
+    if isinstance(model, rec.ALSModel):
+        model.write().save(f"{output}/als")
+    return Trained(prepared, model, output)
+
+
+def trained(spark: SparkSession, root: str, saved: str | None = None) -> Trained:
+    """The model that ``als_train`` saved in the folder ``saved``; without one, a new model."""
+    if saved is None:
+        return train(spark, root)
+    prepared = stored_rows(spark, saved)
+    if prepared.side("train").isEmpty():
+        return Trained(prepared, rec.UntrainedModel(spark), saved)
+    return Trained(prepared, rec.load(f"{saved}/als"), saved)
 
 
 # --- jobs --------------------------------------------------------------------------------
@@ -132,28 +152,32 @@ def train_test_split(spark: SparkSession, root: str, seed: int = SPLIT_SEED) ->
     return split_by_pair(trainable, seed).select("seq", "user_id", "movie_id", "rating", "split")
 
 
-def als_train(spark: SparkSession, root: str) -> DataFrame:
-    """(kind, idx, features) of an ALS model fitted on the training rows; the model is saved."""
-    return rec.indexed_factors(train(spark, root).model)
+def als_train(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """(kind, idx, features) of an ALS model fitted on the training rows.
+
+    The model is saved in the new folder ``output``; the jobs below take that folder as ``saved``
+    and then score with it instead of training again.
+    """
+    return rec.indexed_factors(train(spark, root, output).model)
 
 
-def als_predict(spark: SparkSession, root: str) -> DataFrame:
+def als_predict(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
     """Predictions for the test rows whose user and movie both have factors."""
-    t = train(spark, root)
+    t = trained(spark, root, saved)
     return rec.predict(t.model, t.prepared.side("test")).select(
         "seq", "user_idx", "movie_idx", "rating", "prediction"
     )
 
 
-def rmse(spark: SparkSession, root: str) -> DataFrame:
+def rmse(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
     """(rmse, scored_rows) of the model on the test rows."""
-    t = train(spark, root)
+    t = trained(spark, root, saved)
     return rec.rmse(rec.predict(t.model, t.prepared.side("test")))
 
 
-def als_vs_mean_baseline(spark: SparkSession, root: str) -> DataFrame:
+def als_vs_mean_baseline(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
     """The model's test RMSE against predicting the training mean, and the gain in percent."""
-    t = train(spark, root)
+    t = trained(spark, root, saved)
     scored = materialize(rec.predict(t.model, t.prepared.side("test")), "als-scored")
     err = F.col("prediction").cast("double") - F.col("rating").cast("double")
     mean = t.prepared.side("train").agg(F.avg(F.col("rating").cast("double"))).scalar()
@@ -169,9 +193,9 @@ def als_vs_mean_baseline(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def als_factors(spark: SparkSession, root: str) -> DataFrame:
+def als_factors(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
     """(kind, id, features): the model's factors under the original user and movie ids."""
-    t = train(spark, root)
+    t = trained(spark, root, saved)
     return rec.factors(t.model, t.prepared.users, t.prepared.movies)
 
 
@@ -180,34 +204,36 @@ def _lowest_users(t: Trained, k: int) -> DataFrame:
     return known.orderBy("id").limit(k).select(F.col("id").alias("user_id"))
 
 
-def recommend_for_users(spark: SparkSession, root: str, n: int = 10, users: int = 5) -> DataFrame:
+def recommend_for_users(
+    spark: SparkSession, root: str, n: int = 10, users: int = 5, saved: str | None = None
+) -> DataFrame:
     """Top ``n`` movies for the ``users`` lowest user ids the model knows."""
-    t = train(spark, root)
+    t = trained(spark, root, saved)
     return rec.recommend_movies(
         t.model, t.prepared.users, t.prepared.movies, n, subset=_lowest_users(t, users)
     )
 
 
-def recommend_for_all_users(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def recommend_for_all_users(spark: SparkSession, root: str, n: int = 10, saved: str | None = None) -> DataFrame:
     """Top ``n`` movies for every user the model knows."""
-    t = train(spark, root)
+    t = trained(spark, root, saved)
     return rec.recommend_movies(t.model, t.prepared.users, t.prepared.movies, n)
 
 
-def recommend_for_movies(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def recommend_for_movies(spark: SparkSession, root: str, n: int = 10, saved: str | None = None) -> DataFrame:
     """For every movie, the ``n`` users with the highest predicted rating."""
-    t = train(spark, root)
+    t = trained(spark, root, saved)
     return rec.recommend_users(t.model, t.prepared.users, t.prepared.movies, n)
 
 
-def recommendation_coverage(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def recommendation_coverage(spark: SparkSession, root: str, n: int = 10, saved: str | None = None) -> DataFrame:
     """Share of the movies the model knows that appear in at least one user's top ``n``."""
-    return rec.coverage(train(spark, root).model, n)
+    return rec.coverage(trained(spark, root, saved).model, n)
 
 
-def flatten_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def flatten_recommendations(spark: SparkSession, root: str, k: int = 5, saved: str | None = None) -> DataFrame:
     """The first ``k`` entries of each user's list, one row per entry."""
-    lists = recommend_for_users(spark, root)
+    lists = recommend_for_users(spark, root, saved=saved)
     return rec.flatten_lists(lists, "user_id", "movie_id", k)
 
 

@@ -113,3 +113,12 @@ def test_history_chunks_concatenate_to_the_full_history(spark, sf001):
     docs = {r.user_id: [tuple(e) for e in r.rating_history]
             for r in documents.user_documents(clean).collect()}
     assert joined == docs
+
+
+def test_empty_collections_are_listed(spark, sf001, tmp_path):
+    for table in ("stored_users", "stored_movies", "movie_ratings"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    rows = C.collection_stats(spark, str(tmp_path)).collect()
+    assert {r.collection: (r.documents, r.files, r.bytes) for r in rows} == {
+        name: (0, 0, 0) for name in ("users", "movies", "ratings", None)
+    }

@@ -127,10 +127,10 @@ def test_held_out_error_beats_the_mean(spark, trained):
     assert als.scored_rows > 0 and als.rmse < base.mean_rmse
 
 
-def test_factors_carry_original_ids(spark, trained):
+def test_factors_carry_original_ids(spark, sf001, trained):
     t = trained
     got = rec.factors(t.model, t.prepared.users, t.prepared.movies).collect()
-    train_rows = t.prepared.trainable.where(F.col("split") == "train")
+    train_rows = P.train_test_split(spark, sf001).where(F.col("split") == "train")
     users = {r[0] for r in train_rows.select("user_id").distinct().collect()}
     movies = {r[0] for r in train_rows.select("movie_id").distinct().collect()}
     assert {r.id for r in got if r.kind == "user"} == users
@@ -161,7 +161,8 @@ def test_users_per_movie_lists(spark, trained):
 
 def test_saved_model_scores_the_same(spark, trained):
     t = trained
-    again = rec.load(t.model_path)
+    # No ratings to train on there: the saved model must do.
+    again = P.trained(spark, "/no/ratings", saved=t.folder).model
     test = t.prepared.side("test")
     a = {(r.seq, r.prediction) for r in rec.predict(t.model, test).collect()}
     b = {(r.seq, r.prediction) for r in rec.predict(again, test).collect()}
@@ -202,3 +203,39 @@ def test_coverage_against_brute_force(spark, trained):
     assert got.movies == len(movie_idx)
     assert abs(got.recommended_movies - len(covered)) <= 2
     assert got.coverage == pytest.approx(got.recommended_movies / got.movies)
+
+
+def test_ties_go_to_the_smallest_ids(spark):
+    """30 users who all rate 30 films alike: every score ties."""
+    ids = spark.range(30).select((F.col("id") + 1000).alias("id"), F.col("id").cast("int").alias("idx"))
+    rows = ids.select(F.col("idx").alias("user_idx")).join(ids.select(F.col("idx").alias("movie_idx")))
+    model = rec.fit(rows.withColumn("rating", F.lit(4.0)), blocks=3)
+    first = list(range(1000, 1010))
+    for row in rec.recommend_movies(model, ids, ids, 10).collect():
+        scores = [e.rating for e in row.recommendations]
+        if len(set(scores)) == 1:
+            assert [e.movie_id for e in row.recommendations] == first
+        assert scores == sorted(scores, reverse=True)
+    lists = rec.recommend_users(model, ids, ids, 10).collect()
+    assert len(lists) == 30 and all(len(r.recommendations) == 10 for r in lists)
+
+
+def test_longer_lists_are_asked_for_while_scores_tie(spark):
+    """Made-up scores: films 0-29 tie, 30-39 score lower; the first lists hold the last films."""
+    def listed(entries):
+        best = [(i, 4.0) for i in reversed(range(30))] + [(i, 1.0) for i in range(30, 40)]
+        schema = "user_idx int, recommendations array<struct<movie_idx: int, rating: float>>"
+        return spark.createDataFrame([(7, best[:entries])], schema)
+
+    got = rec._exact_lists(listed(11), lambda users, n: listed(n), "user_idx", "movie_idx", 10).collect()
+    assert [[e.movie_idx for e in r.recommendations] for r in got] == [list(range(10))]
+
+
+def test_no_ratings_to_train_on(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/movie_ratings.parquet").limit(0).write.parquet(f"{tmp_path}/movie_ratings.parquet")
+    root = str(tmp_path)
+    assert P.rmse(spark, root).first().asDict() == {"rmse": None, "scored_rows": 0}
+    run = P.als_recommendation_run(spark, root, output=f"{root}/run").first()
+    assert (run.train_rows, run.test_rows, run.scored_rows, run.rmse) == (0, 0, 0, None)
+    assert P.recommend_for_movies(spark, root).collect() == []
+    assert P.als_factors(spark, root).collect() == []
