@@ -177,7 +177,7 @@ def repeated_passages(documents: DataFrame, words: int = 50, similarity: float =
 
     # A document that very many others were compared with is asked in portions.
     asked = own.unionByName(other)
-    busy = asked.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PORTION)
+    busy = materialize(asked.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PORTION), "busy-documents")
     portion = F.pmod(F.xxhash64("s.pair"), F.lit(1) + F.floor(F.coalesce("n", F.lit(0)) / PORTION))
     dealt = asked.join(busy, "key", "left").select("key", "s", portion.alias("portion")).repartition("key", "portion")
     wanted = dealt.groupBy("key", "portion").agg(F.collect_list("s").alias("wanted"))
