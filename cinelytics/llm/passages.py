@@ -134,6 +134,7 @@ def repeated_passages(documents: DataFrame, words: int = 50, similarity: float =
     keyed = documents.where("text is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     windows = materialize(_windows(keyed.drop("doc_id"), length), "windows").withColumn("id", F.struct("key", "at"))
     groups = windows.groupBy("mark").agg(F.count("*").alias("n"), F.min("id").alias("one")).where("n > 1").drop("n")
+    groups = materialize(groups, "shared-signatures")  # joined as a table, a frequent signature can be split
     shared = materialize(windows.join(groups, "mark"), "shared-windows")
 
     ones = shared.where("id = one").select(
