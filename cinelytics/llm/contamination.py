@@ -31,6 +31,14 @@ def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _folded(text: Column) -> Column:
+    """Lower case for all letters, which equates no fewer words than A-Z alone and is faster.
+
+    The two small forms of sigma count as one, as which of them is chosen depends on what follows.
+    """
+    return F.replace(F.lower(text), F.lit("\u03c2"), F.lit("\u03c3"))
+
+
 def _runs(words: str, size: int, step: int, merge) -> Column:
     """``merge`` of each ``size`` neighbouring words, starting at every ``step``-th word."""
     last = F.floor((F.size(words) - size) / step).cast("int")
@@ -79,7 +87,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = 10) ->
     lengths = sorted(r["length"] for r in windows.select("length").distinct().collect())
     blocks = sorted({(length + 1) // 2 for length in lengths})
 
-    known = windows.withColumn("words", F.split("gram", " ")).select(
+    known = windows.withColumn("words", F.split(_folded(F.col("gram")), " ")).select(
         F.explode(F.flatten(F.array(*[
             F.when((F.col("length") + 1) / 2 >= b, F.coalesce(_runs("words", b, 1, F.xxhash64), F.array().cast("array<bigint>")))
             .otherwise(F.array().cast("array<bigint>"))
@@ -87,8 +95,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = 10) ->
         ]))).alias("block")
     ).distinct().withColumn("hit", F.lit(True))
     keyed = documents.select("doc_id", F.xxhash64("text").alias("digest"), "text")
-    # Lower case of all letters equates no fewer words than that of A-Z, and is faster.
-    split = keyed.select(*_KEY, _words(F.lower("text")).alias("words"))
+    split = keyed.select(*_KEY, _words(_folded(F.col("text"))).alias("words"))
     none = F.array().cast("array<bigint>")
     hashed = split.select(
         *_KEY,
