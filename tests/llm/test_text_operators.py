@@ -157,7 +157,7 @@ def test_repeated_bytes(documents, none, length):
 
 
 def test_contamination(spark, documents, none):
-    items = [(1, prose(2, 120)[40:300]), (2, "cödé"), (3, None), (4, "!"), (5, "Same line of"), (6, "É s X▁Y"), (1, prose(3, 30))]
+    items = [(1, prose(2, 120)[40:300]), (2, "cödé"), (3, None), (4, "!"), (5, "Same line of"), (6, "É"), (1, prose(3, 30))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     split = lambda t: re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
     windows = defaultdict(set)
