@@ -20,6 +20,14 @@ def strip_unicode(c: Column | str) -> Column:
     return F.regexp_replace(c, STRIP_PATTERN, "")
 
 
+def genre_names(genres: Column | str) -> Column:
+    """The different names in a comma-separated list, stripped; ``Unknown`` when there is none."""
+    g = F.col(genres) if isinstance(genres, str) else genres
+    names = F.transform(F.split(F.when(g != F.lit(MISSING_MARKER), g), ","), strip_unicode)
+    found = F.array_distinct(F.filter(names, lambda name: name != ""))
+    return F.when(F.size(found) > 0, found).otherwise(F.array(F.lit("Unknown")))
+
+
 def primary_genre(genres: Column | str) -> Column:
     """The first comma-separated genre, stripped; ``Unknown`` when the list is missing.
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.functions.ratings import seeded_hash
-from cinelytics.functions.text import MISSING_MARKER, primary_genre
-from cinelytics.operators import statistics
+from cinelytics.functions.text import MISSING_MARKER, genre_names, primary_genre
+from cinelytics.operators import cleansing, statistics
 from cinelytics.operators.expansion import generate_ratings
 from cinelytics.operators.sampling import sample_exact, seeded_shuffle
-from cinelytics.plans.sql import strip_sql
+from cinelytics.plans.sql import CLEAN_CTE, strip_sql
 from cinelytics.session import scratch_path
-from cinelytics.sources.files import write_csv, write_parquet
-from cinelytics.sources.tables import CATALOG, RATINGS, read_table
+from cinelytics.sources.files import read_title_catalog, write_csv, write_parquet
+from cinelytics.sources.tables import CATALOG, LINKS, RATINGS, read_table
 
 SEED = 42
 SAMPLE_SIZE = 5000
@@ -24,9 +24,17 @@ def feature_films(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("titleType") == F.lit("movie"))
 
 
-def ingest_title_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Feature films with their genres text (null for ``\\N``) and primary genre."""
-    films = feature_films(read_table(spark, root, CATALOG))
+def _titles(spark: SparkSession, root: str, catalog: str | None) -> DataFrame:
+    """The title catalog: the tab-separated text at ``catalog``, or else the stored table."""
+    return read_title_catalog(spark, catalog) if catalog else read_table(spark, root, CATALOG)
+
+
+def ingest_title_catalog(spark: SparkSession, root: str, catalog: str | None = None) -> DataFrame:
+    """Feature films with their genres text (null for ``\\N``) and primary genre.
+
+    ``catalog`` is the path of a tab-separated catalog to read instead of the stored table.
+    """
+    films = feature_films(_titles(spark, root, catalog))
     return films.select(
         "tconst",
         F.col("primaryTitle").alias("primary_title"),
@@ -43,6 +51,55 @@ SELECT tconst, primaryTitle AS primary_title,
 FROM title_basics WHERE titleType = 'movie'"""
 
 
+def catalog_rating_report(spark: SparkSession, root: str, catalog: str | None = None) -> DataFrame:
+    """Movies, ratings and mean rating per release decade and catalog genre.
+
+    A movie's latest link names its title.  Movies without a title in the catalog have no decade
+    and the genre ``Unknown``; a title with several genres counts in each.  Ratings are summed up
+    per movie before anything is joined.  ``catalog`` is as in ``ingest_title_catalog``.
+    """
+    clean = cleansing.cleanse_ratings(cleansing.drop_redeliveries(read_table(spark, root, RATINGS)))
+    movies = clean.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    links = read_table(spark, root, LINKS).groupBy("movie_id").agg(
+        F.max_by("tconst", F.struct("linked_at", "link_id")).alias("tconst")
+    )
+    year = F.when(F.col("startYear").rlike(r"^[0-9]+\z"), F.col("startYear").try_cast("int"))
+    titles = _titles(spark, root, catalog).select(
+        "tconst", (F.floor(year / 10) * 10).cast("int").alias("decade"), genre_names("genres").alias("genres")
+    )
+    linked = movies.join(links, "movie_id", "left").join(titles, "tconst", "left")
+    genres = F.coalesce("genres", F.array(F.lit("Unknown")))
+    return (
+        linked.select("decade", F.explode(genres).alias("genre"), "n", "total")
+        .groupBy("decade", "genre")
+        .agg(
+            F.count("*").alias("movies"),
+            F.sum("n").alias("rating_count"),
+            (F.sum("total") / F.sum("n")).alias("avg_rating"),
+        )
+    )
+
+
+CATALOG_RATING_REPORT_SQL = f"""WITH {CLEAN_CTE},
+once AS (SELECT DISTINCT * FROM clean),
+links AS (
+  SELECT DISTINCT ON (movie_id) movie_id, tconst FROM movie_links
+  ORDER BY movie_id, linked_at DESC, link_id DESC),
+names AS (
+  SELECT DISTINCT tconst, {strip_sql('name')} AS genre
+  FROM (SELECT tconst, unnest(string_split(genres, ',')) AS name FROM title_basics WHERE genres <> '\\N')
+  WHERE {strip_sql('name')} <> ''),
+titles AS (
+  SELECT t.tconst, CASE WHEN regexp_full_match(startYear, '[0-9]+')
+                        THEN CAST(startYear AS INTEGER) // 10 * 10 END AS decade,
+         coalesce(n.genre, 'Unknown') AS genre
+  FROM title_basics t LEFT JOIN names n USING (tconst))
+SELECT t.decade, coalesce(t.genre, 'Unknown') AS genre, count(DISTINCT o.movie_id) AS movies,
+       count(*) AS rating_count, avg(o.rating) AS avg_rating
+FROM once o LEFT JOIN links l USING (movie_id) LEFT JOIN titles t ON l.tconst = t.tconst
+GROUP BY ALL"""
+
+
 def sample_titles(
     spark: SparkSession, root: str, size: int = SAMPLE_SIZE, seed: int = SEED
 ) -> DataFrame:

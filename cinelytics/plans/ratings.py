@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.operators import cleansing, documents, reduction, statistics
+from cinelytics.operators import cleansing, documents, opinions, reduction, statistics
 from cinelytics.operators.approx import approx_genre_reach, approx_profile, frequent_movies
 from cinelytics.operators.sampling import seeded_shuffle
 from cinelytics.plans.sql import CLEAN_CTE, TRAINABLE_CTE
@@ -98,6 +98,23 @@ def dedupe_redeliveries(spark: SparkSession, root: str) -> DataFrame:
 DEDUPE_REDELIVERIES_SQL = "SELECT DISTINCT ON (seq) * FROM movie_ratings"
 
 
+def current_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's current rating of each movie, the one before it and the number of ratings."""
+    once = cleansing.drop_redeliveries(ratings_table(spark, root))
+    return opinions.current_ratings(cleansing.cleanse_ratings(once))
+
+
+CURRENT_RATINGS_SQL = f"""WITH {CLEAN_CTE},
+dated AS (SELECT DISTINCT c.*, r.rated_at FROM clean c JOIN movie_ratings r USING (seq)),
+ranked AS (
+  SELECT *, row_number() OVER latest AS age, lead(rating) OVER latest AS previous_rating,
+         count(*) OVER (PARTITION BY user_id, movie_id) AS times_rated
+  FROM dated
+  WINDOW latest AS (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, seq DESC))
+SELECT user_id, movie_id, title, genre, rating, rated_at, previous_rating, times_rated
+FROM ranked WHERE age = 1"""
+
+
 # --- keys and previews -----------------------------------------------------------------
 
 

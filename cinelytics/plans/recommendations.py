@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from cinelytics.plans.ratings import ratings_table
 from cinelytics.session import materialize, scratch_path
 
 SPLIT_SEED = 42
+VALIDATION_SEED = 43
 
 
 @dataclass
@@ -68,13 +70,17 @@ class Trained:
     folder: str  # where both are saved
 
 
+def _save(model: rec.Model, folder: str) -> None:
+    if isinstance(model, rec.ALSModel):
+        model.write().save(f"{folder}/als")
+
+
 def train(spark: SparkSession, root: str, output: str | None = None, **caps) -> Trained:
     """Prepare the rows, fit ALS on the training side and save both under ``output``."""
     output = output or scratch_path(spark, "als-model")
     prepared = prepare(spark, root, output=output, **caps)
     model = rec.fit(prepared.side("train"))
-    if isinstance(model, rec.ALSModel):
-        model.write().save(f"{output}/als")
+    _save(model, output)
     return Trained(prepared, model, output)
 
 
@@ -237,6 +243,44 @@ def flatten_recommendations(spark: SparkSession, root: str, k: int = 5, saved: s
     return rec.flatten_lists(lists, "user_id", "movie_id", k)
 
 
+def tune_recommender(
+    spark: SparkSession,
+    root: str,
+    ranks: tuple[int, ...] = (5, 10, 20),
+    reg_params: tuple[float, ...] = (0.01, 0.1, 1.0),
+    output: str | None = None,
+) -> DataFrame:
+    """Validation error of each rank and regularisation, and the best one's error on the test rows.
+
+    A fifth of the training pairs validates the models fitted on the others.  The best
+    combination, with ties to the smaller rank and then the stronger regularisation, is fitted
+    again on all training rows and saved in the new folder ``output``, which the jobs above take
+    as ``saved``.
+    """
+    output = output or scratch_path(spark, "tuned-model")
+    prepared = prepare(spark, root, output=output)
+    divided = materialize(
+        split_by_pair(prepared.side("train"), VALIDATION_SEED, keys=("user_idx", "movie_idx")), "tuning-rows"
+    )
+    fitting, validation = (divided.where(F.col("split") == side).drop("split") for side in ("train", "test"))
+    tried = {}
+    for rank, reg_param in product(ranks, reg_params):
+        model = rec.fit(fitting, rank=rank, reg_param=reg_param)
+        tried[rank, reg_param] = rec.rmse(rec.predict(model, validation)).first()
+    scored = [(found["rmse"], rank, -reg) for (rank, reg), found in tried.items() if found["rmse"] is not None]
+    _, rank, reg = min(scored, default=(None, rec.RANK, -rec.REG_PARAM))
+    best = rec.fit(prepared.side("train"), rank=rank, reg_param=-reg)
+    _save(best, output)
+    error = rec.rmse(rec.predict(best, prepared.side("test"))).first()["rmse"]
+    rows = []
+    for (r, p), found in tried.items():
+        chosen = bool(scored) and (r, p) == (rank, -reg)
+        rows.append((r, p, found["scored_rows"], found["rmse"], chosen, error if chosen else None))
+    return spark.createDataFrame(
+        rows, "rank int, reg_param double, scored_rows long, rmse double, chosen boolean, test_rmse double"
+    )
+
+
 def als_recommendation_run(
     spark: SparkSession,
     root: str,

@@ -11,6 +11,7 @@ CATALOG = "title_basics"
 STORED_MOVIES = "stored_movies"
 STORED_USERS = "stored_users"
 TIMINGS = "timing_runs"
+LINKS = "movie_links"
 
 
 def table_path(root: str, name: str) -> str:

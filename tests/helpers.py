@@ -15,6 +15,7 @@ TABLES = (
     "stored_movies",
     "stored_users",
     "timing_runs",
+    "movie_links",
 )
 
 

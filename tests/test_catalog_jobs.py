@@ -15,6 +15,30 @@ def test_ingest_title_catalog_matches_sql(spark, request, which):
     assert_same(P.ingest_title_catalog(spark, root), root, P.INGEST_TITLE_CATALOG_SQL)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_catalog_rating_report_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(P.catalog_rating_report(spark, root), root, P.CATALOG_RATING_REPORT_SQL)
+
+
+def test_catalog_jobs_read_tab_separated_text(spark, odd, tmp_path):
+    # a made-up catalog with an unbalanced quote
+    lines = [
+        "tconst\ttitleType\tprimaryTitle\tstartYear\tgenres",
+        'x1\tmovie\t"Half a quote\t1999\t Drama ,Comedy,Drama',
+        "x2\tmovie\tPlain\t\\N\t\\N",
+    ]
+    path = tmp_path / "titles.tsv"
+    path.write_text("\n".join(lines) + "\n")
+    got = {tuple(r) for r in P.ingest_title_catalog(spark, odd, str(path)).collect()}
+    assert got == {
+        ("x1", '"Half a quote', " Drama ,Comedy,Drama", "Drama"),
+        ("x2", "Plain", None, "Unknown"),
+    }
+    report = P.catalog_rating_report(spark, odd, str(path)).collect()
+    assert [(r.decade, r.genre) for r in report] == [(None, "Unknown")]  # no link names these titles
+
+
 def test_primary_genre_edge_cases(spark):
     from pyspark.sql import functions as F
 

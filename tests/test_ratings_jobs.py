@@ -12,6 +12,7 @@ CASES = [
     ("limit_movies", R.LIMIT_MOVIES_SQL, False),
     ("reduce_ratings", R.REDUCE_RATINGS_SQL, False),
     ("dedupe_redeliveries", R.DEDUPE_REDELIVERIES_SQL, False),
+    ("current_ratings", R.CURRENT_RATINGS_SQL, False),
     ("distinct_keys", R.DISTINCT_KEYS_SQL, False),
     ("next_ids", R.NEXT_IDS_SQL, False),
     ("preview_rows", R.PREVIEW_ROWS_SQL, False),

@@ -239,3 +239,15 @@ def test_no_ratings_to_train_on(spark, sf001, tmp_path):
     assert (run.train_rows, run.test_rows, run.scored_rows, run.rmse) == (0, 0, 0, None)
     assert P.recommend_for_movies(spark, root).collect() == []
     assert P.als_factors(spark, root).collect() == []
+
+
+def test_tuning_saves_the_best_combination(spark, sf0001, tmp_path):
+    from cinelytics.plans import recommendations as P
+
+    saved = str(tmp_path / "tuned")
+    rows = P.tune_recommender(spark, sf0001, ranks=(3, 5), reg_params=(0.05, 0.5), output=saved).collect()
+    assert len(rows) == 4 and len({r.scored_rows for r in rows}) == 1 and rows[0].scored_rows > 0
+    (best,) = [r for r in rows if r.chosen]
+    assert best.rmse == min(r.rmse for r in rows)
+    assert all((r.test_rmse is None) != r.chosen for r in rows)
+    assert abs(P.rmse(spark, sf0001, saved=saved).first().rmse - best.test_rmse) < 1e-6
