@@ -1,16 +1,15 @@
 """Near-duplicate passages inside different documents.
 
-A passage's smallest shingle hash is its signature.  All passages of a text with one signature
-form a compact window: the smallest hash in the middle, and how far either side reaches before a
-smaller one.  A Cartesian tree of the hashes has one window per node, and few of them are long
-enough for a passage.  Windows with equal signatures are laid over each other, windows of several
-hash functions on one alignment are joined to one stretch, and the stretch is verified shingle by
-shingle.
+Two passages that are similar enough share a run of words without a change.  Of every run that
+long, the phrase with the smallest hash is an anchor in both texts.  Anchors that occur more than
+once are signatures.  What has a signature in common is laid side by side and judged by the shingles that both sides share, wherever words were put in or
+left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -20,97 +19,132 @@ from pyspark.sql import functions as F
 from cinelytics.session import materialize
 
 SHINGLE_WORDS = 5
-# One odd factor per hash function.
-FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+ANCHOR_WORDS = 12
 PORTION = 5_000  # passages that one document is asked for at a time, about
 _PLACE = np.uint64((1 << 26) - 1)
 
 
-def shingles(text: str) -> np.ndarray:
-    """A hash per five neighbouring words, in lower case."""
+def shingles(text: str, each: int = SHINGLE_WORDS) -> np.ndarray:
+    """A hash per ``each`` neighbouring words, in lower case."""
     from xxhash import xxh3_64_intdigest
 
     words = text.lower().split()
     hashes = np.fromiter(map(xxh3_64_intdigest, words), "uint64", len(words))
-    size = len(words) - SHINGLE_WORDS + 1
+    size = len(words) - each + 1
     if size < 1:
         return np.zeros(0, "uint64")
     total = np.zeros(size, "uint64")
-    for i in range(SHINGLE_WORDS):
+    for i in range(each):
         total = total * np.uint64(0xC2B2AE3D27D4EB4F) + hashes[i : i + size]
     return total ^ (total >> np.uint64(31))
 
 
-def compact_windows(hashes: np.ndarray, length: int) -> list[tuple[int, int, int]]:
-    """``(first, at, last)`` of each window of at least ``length`` with its smallest hash at ``at``.
+def unchanged_words(length: int, similarity: float) -> int:
+    """Words in a row that two passages of ``length`` shingles or more share at least.
 
-    Only the smallest of some ``length`` neighbours can have such a window, and only another one
-    of those can end it, so the tree is built over these few alone.
+    Of n shingles a side, 2n * similarity / (1 + similarity) are shared, and each place where the
+    texts part costs a side one less than a shingle has words.
     """
-    size = len(hashes)
-    if size < length:
-        return []
-    ranked = (hashes & ~_PLACE) | np.arange(size, dtype="uint64")  # the leftmost of equals is smaller
-    least, width = ranked, 1
-    while width < length:
-        step = min(width, length - width)
+    runs = []
+    for n in range(length, 4 * length):
+        both = ceil(2 * n * similarity / (1 + similarity))
+        runs.append(ceil(both / ((n - both) // (SHINGLE_WORDS - 1) + 1)))
+    return min(runs) + SHINGLE_WORDS - 1
+
+
+def anchors(hashes: np.ndarray, among: int) -> np.ndarray:
+    """Places of the smallest of each ``among`` neighbouring hashes."""
+    if len(hashes) < among:
+        return np.zeros(0, "int64")
+    least = (hashes & ~_PLACE) | np.arange(len(hashes), dtype="uint64")  # the leftmost of equals is smaller
+    width = 1
+    while width < among:
+        step = min(width, among - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    nodes = least[np.concatenate(([True], least[1:] != least[:-1]))]
-    keys, places = nodes.tolist(), (nodes & _PLACE).tolist()
-    first, last, path = [0] * len(keys), [size - 1] * len(keys), []
-    for i, key in enumerate(keys):
-        while path and keys[path[-1]] > key:
-            last[path.pop()] = places[i] - 1
-        first[i] = places[path[-1]] + 1 if path else 0
-        path.append(i)
-    return list(zip(first, places, last))
-
-
-def _windows(texts: DataFrame, length: int) -> DataFrame:
+    return (least[np.concatenate(([True], least[1:] != least[:-1]))] & _PLACE).astype("int64")
+
+
+def _anchors(texts: DataFrame, phrase: int, among: int) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.zeros((0, 5), "int64")]
+            found = [np.zeros((0, 3), "int64")]
             for key, text in zip(batch["key"], batch["text"]):
-                base = shingles(text)
-                for number, factor in enumerate(FACTORS):
-                    hashes = base * np.uint64(factor)
-                    hashes ^= hashes >> np.uint64(32)
-                    hashes *= np.uint64(factor)
-                    if rows := compact_windows(hashes, length):
-                        at = np.array(rows)
-                        # Passages of just this length around the smallest hash lie this close;
-                        # longer ones are joined from them.
-                        at[:, 0] = np.maximum(at[:, 0], at[:, 1] - length + 1)
-                        at[:, 2] = np.minimum(at[:, 2], at[:, 1] + length - 1)
-                        mark = (hashes[at[:, 1]] + np.uint64(number)).view("int64")
-                        found.append(np.column_stack([mark, np.full(len(at), key), at]))
-            yield pd.DataFrame(np.concatenate(found), columns=["mark", "key", "first", "at", "last"])
-
-    return texts.mapInPandas(find, "mark long, key long, first long, at long, last long")
-
-
-def matching_stretches(a: np.ndarray, b: np.ndarray, length: int, similarity: float) -> list[tuple[int, int]]:
-    """Stretches of two aligned shingle lists that are at least this similar.
-
-    Of n aligned shingles of which m agree, the Jaccard similarity is m / (2n - m).  Matches and
-    mismatches are weighed so that a stretch just at the limit has balance 0; one ends at its best
-    balance once that is used up.
+                hashes = shingles(text, phrase)
+                hashes *= np.uint64(0x9E3779B97F4A7C15)
+                hashes ^= hashes >> np.uint64(32)
+                at = anchors(hashes, among)
+                found.append(np.column_stack([hashes[at].view("int64"), np.full(len(at), key), at]))
+            yield pd.DataFrame(np.concatenate(found), columns=["mark", "key", "at"])
+
+    return texts.mapInPandas(find, "mark long, key long, at long")
+
+
+def _shared_runs(a: np.ndarray, b: np.ndarray, shift: int, slack: int, least: int) -> list[tuple[int, int, int]]:
+    """``(i, j, n)`` of runs of n shingles that both lists have, from i in ``a`` and j in ``b``.
+
+    ``shift`` is i - j at the start; a run may lie up to ``slack`` off the one before it.
     """
-    share = 2 * similarity / (1 + similarity)
-    if len(a) >= length and (a == b).all():
-        return [(0, len(a))]
-    found, start, total, best, end = [], 0, 0.0, 0.0, 0
-    for i, match in enumerate((a == b).tolist()):
-        total += 1 - share if match else -share
-        if total > best:
-            best, end = total, i + 1
-        elif total <= 0:
-            if end - start >= length:
-                found.append((start, end))
-            start, total, best = i + 1, 0.0, 0.0
-    if best and end - start >= length:
-        found.append((start, end))
+    order = np.argsort(b, kind="stable")
+    low, high = np.searchsorted(b[order], a, "left"), np.searchsorted(b[order], a, "right")
+    hits = np.flatnonzero(high > low)
+    runs, i, end = [], 0, 0
+    if len(hits) < least:
+        return runs
+    while (k := np.searchsorted(hits, i)) < len(hits):
+        i = int(hits[k])
+        places = order[low[i] : high[i]]
+        j = int(places[np.abs(i - places - shift).argmin()])
+        if j < end or abs(i - j - shift) > slack:
+            i += 1
+            continue
+        n = min(len(a) - i, len(b) - j)
+        differ = a[i : i + n] != b[j : j + n]
+        if differ.any():
+            n = int(differ.argmax())
+        runs.append((i, j, n))
+        shift, i, end = i - j, i + n, j + n
+    return runs
+
+
+def near_copies(a: np.ndarray, b: np.ndarray, shift: int, length: int, similarity: float) -> list[tuple[int, int, int, int]]:
+    """Start and end in ``a`` and in ``b`` of the longest passages that are at least this similar.
+
+    Passages have at least ``length`` shingles, and begin and end with a shared one unless they
+    would be shorter.  Without a shared shingle for a whole passage, one ends.
+    """
+    # m shared of n and k shingles: m / (n + k - m) >= similarity.
+    gain = lambda m, n, k: (1 + similarity) * m - similarity * (n + k) + 1e-9
+    least = ceil(2 * length * similarity / (1 + similarity))
+    found, chain = [], []
+    if min(len(a), len(b)) < length:
+        return found
+
+    def judge() -> None:
+        i, j, n = np.array(chain).T
+        total = np.cumsum(n)
+        starts, ends = gain(total - n, i, j), gain(total, i + n, j + n)
+        highest = np.maximum.accumulate(ends[::-1])  # of this run and those after it
+        reached = -1
+        for s in range(len(chain)):
+            e = len(chain) - 1 - int(np.searchsorted(highest, starts[s]))
+            if e <= reached:
+                continue
+            spans = []
+            for first, last, size in ((i[s], i[e] + n[e], len(a)), (j[s], j[e] + n[e], len(b))):
+                last = min(size, max(last, first + length))
+                spans += [int(min(first, last - length)), int(last)]
+            if gain(total[e] - total[s] + n[s], spans[1] - spans[0], spans[3] - spans[2]) >= 0:
+                found.append(tuple(spans))
+                reached = e
+
+    for run in _shared_runs(a, b, shift, length // 2, least):
+        if chain and max(run[0] - chain[-1][0], run[1] - chain[-1][1]) - chain[-1][2] >= length:
+            judge()
+            chain = []
+        chain.append(run)
+    if chain:
+        judge()
     return found
 
 
@@ -126,41 +160,51 @@ def repeated_passages(documents: DataFrame, words: int = 50, similarity: float =
     """Passages of at least ``words`` words that nearly repeat one in another place.
 
     Returns ``doc_id``, ``first_word`` and ``n_words`` of each run of such words, and the smallest
-    ``other_doc_id`` that part of it repeats.  In each group of windows with one signature all are
-    compared with the one of the smallest key, so a passage in thousands of documents gives
-    thousands of rows, not their square, and whole copies meet in the same document.  Null and short texts have no passages; rows without an id take part like others.
+    ``other_doc_id`` that part of it repeats.  Of all places with one signature each is compared
+    with the one of the smallest key, so a passage in thousands of documents gives thousands of
+    rows, not their square, and whole copies meet in the same document.  Null and short texts have
+    no passages; rows without an id take part like others.
     """
     length = words - SHINGLE_WORDS + 1
+    unchanged = unchanged_words(length, similarity)
+    phrase = min(ANCHOR_WORDS, unchanged)
     keyed = documents.where("text is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
-    windows = materialize(_windows(keyed.drop("doc_id"), length), "windows").withColumn("id", F.struct("key", "at"))
-    groups = windows.groupBy("mark").agg(F.count("*").alias("n"), F.min("id").alias("one")).where("n > 1").drop("n")
-    groups = materialize(groups, "shared-signatures")  # joined as a table, a frequent signature can be split
-    shared = materialize(windows.join(groups, "mark"), "shared-windows")
+    marks = materialize(_anchors(keyed.drop("doc_id"), phrase, unchanged - phrase + 1), "anchors")
+    known = materialize(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"), "shared-marks")
+    # A repeated row has the same places once more.
+    signed = marks.join(known, "mark").repartition("key").distinct()
+    signed = signed.select("key", "at", F.col("mark").alias("signature"))
+    signed = materialize(signed.withColumn("id", F.struct("key", "at")), "signatures")
+    ones = signed.groupBy("signature").agg(F.count("*").alias("n"), F.min("id").alias("one")).where("n > 1").drop("n")
+    ones = materialize(ones, "shared-signatures")  # joined as a table, a frequent signature can be split
 
-    ones = shared.where("id = one").select(
-        "mark", *[F.col(c).alias(f"other_{c}") for c in ("key", "first", "at", "last")]
-    )
-    before = F.least(F.col("at") - F.col("first"), F.col("other_at") - F.col("other_first"))
-    after = F.least(F.col("last") - F.col("at"), F.col("other_last") - F.col("other_at"))
+    reach = length * 5 // 4
+    apart = (F.col("key") != F.col("one.key")) | (F.col("at") - F.col("one.at") >= words)
+    lane = F.floor((F.col("at") - F.col("other_at")) / length)  # pairs far off each other's line stay apart
     laid = (
-        shared.where("id != one").join(ones, "mark").where(before + after + 1 >= length)
-        .select("key", "other_key", (F.col("at") - F.col("other_at")).alias("shift"), (F.col("at") - before).alias("first"), (F.col("at") + after).alias("last"))
+        signed.join(ones, "signature").where(apart)
+        .select("key", F.col("one.key").alias("other_key"), "at", F.col("one.at").alias("other_at"))
         .distinct()
+        .select("*", lane.alias("lane"), (F.col("at") - reach).alias("first"), (F.col("at") + reach).alias("last"))
     )
+    place = F.struct("at", "other_at")
     stretches = materialize(
-        _numbered_runs(laid, "key", "other_key", "shift")
-        .groupBy("key", "other_key", "shift", "part").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        _numbered_runs(laid, "key", "other_key", "lane")
+        .groupBy("key", "other_key", "lane", "part")
+        .agg(F.min(place).alias("start"), F.max("last").alias("last"), F.min("other_at").alias("low"), F.max("other_at").alias("high"))
         .withColumn("pair", F.monotonically_increasing_id()),
         "stretches",
     )
-    own = stretches.select("key", F.struct("pair", F.lit(0).alias("side"), "first", "last").alias("s"))
+    side = lambda number, at, first, last: F.struct(
+        "pair", F.lit(number).alias("side"), F.col(at).alias("at"), F.greatest(first, F.lit(0)).alias("first"), last.alias("last")
+    ).alias("s")
+    own = stretches.select("key", side(0, "start.at", F.col("start.at") - reach, F.col("last")))
     other = stretches.select(
-        F.col("other_key").alias("key"),
-        F.struct("pair", F.lit(1).alias("side"), (F.col("first") - F.col("shift")).alias("first"), (F.col("last") - F.col("shift")).alias("last")).alias("s"),
+        F.col("other_key").alias("key"), side(1, "start.other_at", F.col("low") - reach, F.col("high") + reach)
     )
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
-        columns = ["pair", "side", "doc_id", "first", "hashes"]
+        columns = ["pair", "side", "doc_id", "at", "first", "hashes"]
         return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,7 +213,7 @@ def repeated_passages(documents: DataFrame, words: int = 50, similarity: float =
             for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
                 hashes = (shingles(text) >> np.uint64(32)).astype("uint32").view("int32")
                 for s in wanted:
-                    rows.append((s["pair"], s["side"], doc_id, s["first"], hashes[s["first"] : s["last"] + 1]))
+                    rows.append((s["pair"], s["side"], doc_id, s["at"] - s["first"], s["first"], hashes[s["first"] : s["last"] + 1]))
                     if len(rows) == 2000:
                         yield frame(rows)
                         rows = []
@@ -184,26 +228,27 @@ def repeated_passages(documents: DataFrame, words: int = 50, similarity: float =
     wanted = dealt.groupBy("key", "portion").agg(F.collect_list("s").alias("wanted"))
     sides = materialize(
         keyed.dropDuplicates(["key"]).join(wanted.select("key", "wanted"), "key").select("doc_id", "text", "wanted")
-        .mapInPandas(read, "pair long, side int, doc_id long, first long, hashes array<int>"),
+        .mapInPandas(read, "pair long, side int, doc_id long, at long, first long, hashes array<int>"),
         "passage-hashes",
     )
 
-    @F.pandas_udf("array<struct<start:long,end:long>>")
-    def verify(a: pd.Series, b: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<struct<start:long,end:long,other_start:long,other_end:long>>")
+    def verify(a: pd.Series, b: pd.Series, shift: pd.Series) -> pd.Series:
+        names = ("start", "end", "other_start", "other_end")
         return pd.Series([
-            [{"start": s, "end": e} for s, e in matching_stretches(x, y, length, similarity)] for x, y in zip(a, b)
+            [dict(zip(names, x)) for x in near_copies(*sides, length, similarity)] for sides in zip(a, b, shift)
         ])
 
-    a, b = sides.where("side = 0").drop("side"), sides.where("side = 1")
-    b = b.select("pair", F.col("doc_id").alias("other_doc_id"), F.col("first").alias("other_first"), F.col("hashes").alias("other_hashes"))
-    found = a.join(b, "pair").withColumn("at", F.explode(verify("hashes", "other_hashes")))
-    place = lambda doc, first, other: F.struct(
-        F.col(doc).alias("doc_id"),
-        (F.col(first) + F.col("at.start")).alias("first"),
-        (F.col(first) + F.col("at.end") + SHINGLE_WORDS - 1).alias("last"),
-        F.col(other).alias("other"),
+    a, b = sides.where("side = 0").drop("side"), sides.where("side = 1").drop("side")
+    b = b.select("pair", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "at", "first", "hashes")])
+    found = a.join(b, "pair").withColumn("span", F.explode(verify("hashes", "other_hashes", F.col("at") - F.col("other_at"))))
+    place = lambda mine, others: F.struct(
+        F.col(f"{mine}doc_id").alias("doc_id"),
+        (F.col(f"{mine}first") + F.col(f"span.{mine}start")).alias("first"),
+        (F.col(f"{mine}first") + F.col(f"span.{mine}end") + SHINGLE_WORDS - 1).alias("last"),
+        F.col(f"{others}doc_id").alias("other"),
     )
-    both = F.array(place("doc_id", "first", "other_doc_id"), place("other_doc_id", "other_first", "doc_id"))
+    both = F.array(place("", "other_"), place("other_", ""))
     passages = found.select(F.inline(both)).groupBy("doc_id", "first", "last").agg(F.min("other").alias("other"))
     return (
         _numbered_runs(passages, "doc_id")

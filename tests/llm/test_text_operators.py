@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -266,6 +267,20 @@ def test_repeated_passages(spark, none):
     assert passages.repeated_passages(none).collect() == []
 
 
+def test_passages_with_one_changed_word(spark):
+    changes = {"replaced": lambda w, i: w[:i] + ["changed"] + w[i + 1 :], "inserted": lambda w, i: w[:i] + ["more"] + w[i:], "deleted": lambda w, i: w[:i] + w[i + 1 :]}
+    rng, rows = random.Random(1), []
+    text = lambda n: rng.choices(WORDS, k=n)
+    for size in (50, 55, 60, 70, 80, 90):
+        for change in changes.values():
+            passage = text(size)
+            for copy in (passage, change(passage, size // 2)):
+                rows.append((len(rows), " ".join(text(60) + copy + text(60))))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in found} == {(i, i ^ 1) for i in range(len(rows))}
+    assert all(abs(r.first_word - 60) <= 1 and r.n_words >= 50 for r in found)
+
+
 def test_pipeline_stages(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     kept = documents
