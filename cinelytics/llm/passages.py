@@ -2,7 +2,9 @@
 
 Two passages that are similar enough share a run of words without a change.  Of every run that
 long, the phrase with the smallest hash is an anchor in both texts.  Anchors that occur more than
-once are signatures.  What has a signature in common is laid side by side and judged by the shingles that both sides share, wherever words were put in or
+once, alone and together with each one that follows within a passage, are signatures: however
+common a phrase is, its company tells the texts around it apart.  What has a signature in common is
+laid side by side and judged by the shingles that both sides share, wherever words were put in or
 left out.
 """
 
@@ -171,9 +173,11 @@ def repeated_passages(documents: DataFrame, words: int = 50, similarity: float =
     keyed = documents.where("text is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     marks = materialize(_anchors(keyed.drop("doc_id"), phrase, unchanged - phrase + 1), "anchors")
     known = materialize(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"), "shared-marks")
+    after = Window.partitionBy("key").orderBy("at").rangeBetween(1, words)
+    company = F.transform(F.collect_list("mark").over(after), lambda other: F.xxhash64("mark", other))
     # A repeated row has the same places once more.
-    signed = marks.join(known, "mark").repartition("key").distinct()
-    signed = signed.select("key", "at", F.col("mark").alias("signature"))
+    signed = marks.join(known, "mark").repartition("key").distinct().withColumn("company", company)
+    signed = signed.select("key", "at", F.explode(F.concat(F.array("mark"), "company")).alias("signature"))
     signed = materialize(signed.withColumn("id", F.struct("key", "at")), "signatures")
     ones = signed.groupBy("signature").agg(F.count("*").alias("n"), F.min("id").alias("one")).where("n > 1").drop("n")
     ones = materialize(ones, "shared-signatures")  # joined as a table, a frequent signature can be split

@@ -281,6 +281,17 @@ def test_passages_with_one_changed_word(spark):
     assert all(abs(r.first_word - 60) <= 1 and r.n_words >= 50 for r in found)
 
 
+def test_common_phrases_hide_no_passage(spark):
+    rng = random.Random(2)
+    text = lambda n: " ".join(rng.choices(WORDS, k=n))
+    common = [text(20) for _ in range(3)]
+    rows = [(i, f"{text(70)} {common[i % 3]} {text(70)}") for i in range(300)]
+    passage = " ".join(common)
+    rows += [(300 + i, f"{text(70)} {passage} {text(70)}") for i in range(2)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word, r.n_words) for r in found} == {(300, 70, 60), (301, 70, 60)}
+
+
 def test_pipeline_stages(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     kept = documents
