@@ -1,8 +1,8 @@
 """Dropping lines that come from templates which other documents use too.
 
 Lines are parsed down a tree of fixed depth: by their number of tokens, then by their leading
-tokens, with numbers blanked out.  Lines in one leaf that agree with its sample in four fifths of
-their length are one template, whatever varies in the rest; any other line is one by itself.
+tokens, with numbers blanked out.  Lines in one leaf that agree with a sample in four fifths of
+their tokens are one template, whatever varies in the rest.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from cinelytics.session import materialize
 
 LEADING_TOKENS = 3
-MIN_TOKENS = 5  # shorter lines carry too little to tell a template
+MIN_TOKENS = 5  # shorter lines carry too little to tell what varies in them
 PARTS, AGREEING_PARTS = 5, 4
 
 
 def _lines(documents: DataFrame) -> DataFrame:
     """A row per line: the document's key, the line's number and size, tree leaf and contents.
 
-    ``exact`` stands for all tokens, ``parts`` for each fifth of them.
+    ``exact`` stands for the whole line, ``tokens`` has a hash of each token.
     """
     blanked = F.regexp_replace(
         F.regexp_replace(F.trim("line"), r"[\t\f\r\x0B]+ *| {2,}", " "), "[0-9]+", "0"
@@ -29,20 +29,48 @@ def _lines(documents: DataFrame) -> DataFrame:
         documents.select(
             F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), F.posexplode(F.split("text", "\n")).alias("number", "line")
         )
+        .where(F.col("line").rlike(r"\S"))
         .select("id", "digest", "number", F.split(blanked, " ").alias("tokens"))
         .withColumn("size", F.size("tokens"))
     )
-    cut = lambda i: F.floor(F.col("size") * i / PARTS).cast("int")
     return split.select(
         "id", "digest", "number", "size",
         F.xxhash64("size", F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
         F.xxhash64("size", "tokens").alias("exact"),
-        F.array(*[F.xxhash64(F.slice("tokens", cut(i) + 1, cut(i + 1) - cut(i))) for i in range(PARTS)]).alias("parts"),
+        F.transform("tokens", lambda x: F.hash(x)).alias("tokens"),
     )
 
 
-def _agreeing_parts(a: str, b: str) -> Column:
-    return sum((F.when(F.col(a)[i] == F.col(b)[i], 1).otherwise(0) for i in range(PARTS)), F.lit(0))
+def _blocks() -> Column:
+    """Hashes of the blocks of a line, of which lines of one template have one in common.
+
+    There is one block more than tokens that may differ.
+    """
+    size = F.size("tokens")
+    many = F.floor(size * (PARTS - AGREEING_PARTS) / PARTS).cast("int") + 1
+    cut = lambda i: F.floor((size - LEADING_TOKENS) * i / many).cast("int")
+    block = lambda i: F.slice("tokens", cut(i) + LEADING_TOKENS + 1, cut(i + 1) - cut(i))
+    return F.transform(F.sequence(F.lit(0), many - 1), lambda i: F.xxhash64("leaf", i, block(i)))
+
+
+def _templates(lines: DataFrame) -> DataFrame:
+    """``exact`` and ``template`` of the different ``lines`` that agree with a sample, and of the samples."""
+    tokens = lines.select("exact", "tokens")
+    left = materialize(lines.select("exact", F.explode(_blocks()).alias("block")), "line-blocks")
+    found = lines.sparkSession.createDataFrame([], "exact long, template long")
+    samples = left.groupBy("block").agg(F.min("exact").alias("template"), F.max("exact").alias("other"))
+    pairs = materialize(
+        left.join(samples.where("template != other").drop("other"), "block").where("exact != template"), "line-pairs"
+    )
+    models = tokens.select(F.col("exact").alias("template"), F.col("tokens").alias("model"))
+    same = F.size(F.filter(F.zip_with("tokens", "model", lambda a, b: a == b), lambda x: x))
+    alike = materialize(
+        pairs.select("exact", "template").distinct().join(tokens, "exact").join(models, "template")
+        .where(PARTS * same >= AGREEING_PARTS * F.size("tokens")).select("exact", "template"),
+        "similar-lines",
+    )
+    found = found.unionByName(alike).unionByName(alike.select(F.col("template").alias("exact"), "template").distinct())
+    return found
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -51,28 +79,24 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     Earlier means with a smaller ``doc_id``; documents without one come last.  Of each template
     the first document keeps its lines, so no text disappears from the corpus.
     """
-    lines = materialize(_lines(documents), "lines").where(F.col("size") >= MIN_TOKENS)
+    lines = materialize(_lines(documents).where(F.col("size") >= MIN_TOKENS), "lines")
     order = F.coalesce("id", F.lit((1 << 63) - 1))
-    leaves = (
+    leaves = materialize(
         lines.groupBy("leaf")
         .agg(F.min(order).alias("first"), F.max(order).alias("last"), F.min("exact").alias("sample"), F.max("exact").alias("other"))
         .where("first < last")
-        .select("leaf", "sample", (F.col("sample") != F.col("other")).alias("varied"))
-    )
-    shared = materialize(lines.drop("size").join(leaves, "leaf"), "shared-lines")
-    # In most leaves all lines are equal; only the others are compared with the leaf's sample.
-    varied = shared.where("varied").groupBy("leaf", "sample", "exact").agg(F.first("parts").alias("parts"))
-    models = varied.where("exact = sample").select("leaf", F.col("parts").alias("model"))
-    alike = (
-        varied.join(models, "leaf")
-        .where(_agreeing_parts("parts", "model") >= AGREEING_PARTS)
-        .select("exact", F.col("leaf").alias("merged"))
+        .select("leaf", (F.col("sample") != F.col("other")).alias("varied")),
+        "shared-leaves",
     )
-    found = shared.join(alike, "exact", "left").select(
-        "id", "digest", "number", F.coalesce("merged", "exact").alias("template")
+    shared = materialize(lines.drop("size", "tokens").join(leaves, "leaf"), "shared-lines")
+    # In most leaves all lines are equal; only the others are compared, one of each kind.
+    varied = lines.join(leaves.where("varied"), "leaf").groupBy("leaf", "exact").agg(F.first("tokens").alias("tokens"))
+    templates = _templates(materialize(varied, "varied-lines"))
+    found = shared.join(templates, "exact", "left").select(
+        "id", "digest", "number", F.coalesce("template", "exact").alias("template")
     )
     firsts = found.groupBy("template").agg(F.min(order).alias("first"))
-    return found.join(firsts, "template").where(order > F.col("first")).select("id", "digest", "number")
+    return found.join(firsts, "template").where(order > F.col("first")).select("id", "digest", "number").distinct()
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:

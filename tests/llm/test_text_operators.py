@@ -237,6 +237,17 @@ def test_line_templates(spark):
     }
 
 
+def dropped_lines(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.n_dropped for r in line_templates.drop_repeated_lines(table).collect()}
+
+
+def test_words_may_vary_anywhere_in_a_line(spark):
+    words = prose(11, 20).split(" ")
+    other = [*words[:5], "here", *words[6:14], "there", *words[15:]]
+    assert dropped_lines(spark, [" ".join(words), " ".join(other)]) == {0: 0, 1: 1}
+
+
 def test_lines_of_odd_rows(documents, none):
     assert line_templates.drop_repeated_lines(documents).count() == documents.count()
     assert line_templates.drop_repeated_lines(none).collect() == []
