@@ -2,7 +2,8 @@
 
 Lines are parsed down a tree of fixed depth: by their number of tokens, then by their leading
 tokens, with numbers blanked out.  Lines in one leaf that agree with a sample in four fifths of
-their tokens are one template, whatever varies in the rest.
+their tokens are one template, whatever varies in the rest.  Lines that miss it get samples of
+their own, until no two that are left agree.
 """
 
 from __future__ import annotations
@@ -58,19 +59,22 @@ def _templates(lines: DataFrame) -> DataFrame:
     tokens = lines.select("exact", "tokens")
     left = materialize(lines.select("exact", F.explode(_blocks()).alias("block")), "line-blocks")
     found = lines.sparkSession.createDataFrame([], "exact long, template long")
-    samples = left.groupBy("block").agg(F.min("exact").alias("template"), F.max("exact").alias("other"))
-    pairs = materialize(
-        left.join(samples.where("template != other").drop("other"), "block").where("exact != template"), "line-pairs"
-    )
-    models = tokens.select(F.col("exact").alias("template"), F.col("tokens").alias("model"))
-    same = F.size(F.filter(F.zip_with("tokens", "model", lambda a, b: a == b), lambda x: x))
-    alike = materialize(
-        pairs.select("exact", "template").distinct().join(tokens, "exact").join(models, "template")
-        .where(PARTS * same >= AGREEING_PARTS * F.size("tokens")).select("exact", "template"),
-        "similar-lines",
-    )
-    found = found.unionByName(alike).unionByName(alike.select(F.col("template").alias("exact"), "template").distinct())
-    return found
+    while True:
+        samples = left.groupBy("block").agg(F.min("exact").alias("template"), F.max("exact").alias("other"))
+        pairs = materialize(
+            left.join(samples.where("template != other").drop("other"), "block").where("exact != template"), "line-pairs"
+        )
+        if pairs.isEmpty():
+            return found
+        models = tokens.select(F.col("exact").alias("template"), F.col("tokens").alias("model"))
+        same = F.size(F.filter(F.zip_with("tokens", "model", lambda a, b: a == b), lambda x: x))
+        alike = materialize(
+            pairs.select("exact", "template").distinct().join(tokens, "exact").join(models, "template")
+            .where(PARTS * same >= AGREEING_PARTS * F.size("tokens")).select("exact", "template"),
+            "similar-lines",
+        )
+        found = found.unionByName(alike).unionByName(alike.select(F.col("template").alias("exact"), "template").distinct())
+        left = pairs.join(alike.select("exact").distinct(), "exact", "left_anti").select("exact", "block")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:

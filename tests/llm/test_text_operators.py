@@ -248,6 +248,12 @@ def test_words_may_vary_anywhere_in_a_line(spark):
     assert dropped_lines(spark, [" ".join(words), " ".join(other)]) == {0: 0, 1: 1}
 
 
+def test_one_leaf_holds_several_templates(spark):
+    tails = [prose(20 + i, 9) for i in range(6)]
+    texts = [f"all begin alike {tail} {end}" for tail in tails for end in ("one", "two")]
+    assert dropped_lines(spark, texts) == {i: i % 2 for i in range(12)}
+
+
 def test_lines_of_odd_rows(documents, none):
     assert line_templates.drop_repeated_lines(documents).count() == documents.count()
     assert line_templates.drop_repeated_lines(none).collect() == []
