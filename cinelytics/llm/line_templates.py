@@ -3,7 +3,7 @@
 Lines are parsed down a tree of fixed depth: by their number of tokens, then by their leading
 tokens, with numbers blanked out.  Lines in one leaf that agree with a sample in four fifths of
 their tokens are one template, whatever varies in the rest.  Lines that miss it get samples of
-their own, until no two that are left agree.
+their own, until no two that are left agree.  Short lines are only compared as a whole.
 """
 
 from __future__ import annotations
@@ -31,14 +31,16 @@ def _lines(documents: DataFrame) -> DataFrame:
             F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), F.posexplode(F.split("text", "\n")).alias("number", "line")
         )
         .where(F.col("line").rlike(r"\S"))
-        .select("id", "digest", "number", F.split(blanked, " ").alias("tokens"))
+        .select("id", "digest", "number", "line", F.split(blanked, " ").alias("tokens"))
         .withColumn("size", F.size("tokens"))
     )
+    short = F.col("size") < MIN_TOKENS
+    whole = F.xxhash64("size", F.trim("line"))
     return split.select(
         "id", "digest", "number", "size",
-        F.xxhash64("size", F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
-        F.xxhash64("size", "tokens").alias("exact"),
-        F.transform("tokens", lambda x: F.hash(x)).alias("tokens"),
+        F.when(short, whole).otherwise(F.xxhash64("size", F.slice("tokens", 1, LEADING_TOKENS))).alias("leaf"),
+        F.when(short, whole).otherwise(F.xxhash64("size", "tokens")).alias("exact"),
+        F.when(~short, F.transform("tokens", lambda x: F.hash(x))).alias("tokens"),
     )
 
 
@@ -83,7 +85,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     Earlier means with a smaller ``doc_id``; documents without one come last.  Of each template
     the first document keeps its lines, so no text disappears from the corpus.
     """
-    lines = materialize(_lines(documents).where(F.col("size") >= MIN_TOKENS), "lines")
+    lines = materialize(_lines(documents), "lines")
     order = F.coalesce("id", F.lit((1 << 63) - 1))
     leaves = materialize(
         lines.groupBy("leaf")

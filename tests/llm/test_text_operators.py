@@ -233,7 +233,7 @@ def test_line_templates(spark):
     ]
     cleaned = line_templates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {(r.doc_id, r.text, r.n_lines, r.n_dropped) for r in cleaned.collect()} == {
-        (1, rows[0][1], 3, 0), (2, "short line\nonly here are these words", 4, 2), (3, None, 0, 0), (None, "last", 2, 1),
+        (1, rows[0][1], 3, 0), (2, "only here are these words", 4, 3), (3, None, 0, 0), (None, "last", 2, 1),
     }
 
 
@@ -254,6 +254,10 @@ def test_one_leaf_holds_several_templates(spark):
     assert dropped_lines(spark, texts) == {i: i % 2 for i in range(12)}
 
 
+def test_short_lines_repeat_only_as_a_whole(spark):
+    assert dropped_lines(spark, ["All rights reserved.\n\nPage 1", "All rights reserved.\n\nPage 2"]) == {0: 0, 1: 1}
+
+
 def test_lines_of_odd_rows(documents, none):
     assert line_templates.drop_repeated_lines(documents).count() == documents.count()
     assert line_templates.drop_repeated_lines(none).collect() == []
