@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cinelytics.llm import (
     contamination,
+    exact_duplicates,
+    filter_audit,
     line_templates,
     packing,
     passages,
@@ -19,7 +21,7 @@ from cinelytics.llm import (
 from cinelytics.llm import languages as language_id
 from cinelytics.llm import repeated_bytes as rb
 from cinelytics.llm import token_counts as tokens
-from cinelytics.sources.tables import read_table
+from cinelytics.sources.tables import read_table, table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_MODEL = "byte_bpe_50k.json"
@@ -105,3 +107,14 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words and more that nearly repeat one elsewhere in the documents."""
     return passages.repeated_passages(read_table(spark, root, "documents"))
+
+
+def equal_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which of the documents that are equal but for the case of A-Z stays."""
+    found = exact_duplicates.find_duplicates(spark, table_path(root, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
