@@ -119,9 +119,9 @@ def find_duplicates(
     texts = stored.join(_small(members), "place").select("doc_id", "place", "digest", "keep", F.coalesce("text", F.lit("")).alias("text"))
     held = texts.where("place = keep.place").select("digest", F.col("text").alias("kept"))
     differ = (F.col("text") != F.col("kept")) & (normalised("text") != normalised("kept"))
-    clashes = materialize(
-        texts.where("place != keep.place").join(held, "digest").where(differ).select("digest").distinct(), "clashes"
-    )
+    # Stored before they are made distinct, so that the join can split a text with very many copies.
+    clashing_rows = texts.where("place != keep.place").join(held, "digest").where(differ).select("digest")
+    clashes = materialize(clashing_rows, "clashes").distinct()
     grouped = _verdict(rows.join(shared, "digest", "left"))
     if clashes.isEmpty():
         return grouped
