@@ -9,11 +9,11 @@ dictionaries.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.operators.numbering import ordered_index
-from cinelytics.session import materialize
+from cinelytics.operators.toplists import top_lists
 
 # Model settings of the standard run.
 RANK = 10
@@ -64,24 +64,13 @@ class UntrainedModel:
     """Stands in for a model when there are no training rows: it knows no user and no movie."""
 
     def __init__(self, spark: SparkSession):
-        self.userFactors = self.itemFactors = spark.createDataFrame([], "id int, features array<float>")
+        self.userFactors, self.itemFactors = (
+            spark.createDataFrame([], "id int, features array<float>") for _ in range(2)
+        )
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("float"))
 
-    def _no_lists(self, owner: str, item: str) -> DataFrame:
-        schema = f"{owner} int, recommendations array<struct<{item}: int, rating: float>>"
-        return self.userFactors.sparkSession.createDataFrame([], schema)
-
-    def recommendForAllUsers(self, n: int) -> DataFrame:
-        return self._no_lists("user_idx", "movie_idx")
-
-    def recommendForAllItems(self, n: int) -> DataFrame:
-        return self._no_lists("movie_idx", "user_idx")
-
-    def recommendForUserSubset(self, users: DataFrame, n: int) -> DataFrame:
-        return self._no_lists("user_idx", "movie_idx")
-
 
 Model = ALSModel | UntrainedModel
 
@@ -160,103 +149,41 @@ def indexed_factors(model: Model) -> DataFrame:
     return u.unionByName(m)
 
 
-def _exact_lists(lists: DataFrame, more, owner: str, item: str, n: int) -> DataFrame:
-    """Lists of exactly the best ``n``, equal scores going to the smaller index.
-
-    ``lists`` were asked for ``n + 1`` entries.  Where the last of them still ties with the n-th,
-    other items may tie too, so ``more(owners, entries)`` gives those owners longer lists until
-    the last score is lower or all items are listed.
-    """
-    asked, settled = n + 1, None
-    nth, last = F.get("recommendations", F.lit(n - 1)), F.try_element_at("recommendations", F.lit(-1))
-    while True:
-        lists = materialize(lists, "top-lists")
-        tied: Column = (F.size("recommendations") == asked) & (nth["rating"] == last["rating"])
-        done = lists.where(~F.coalesce(tied, F.lit(False)))
-        settled = done if settled is None else settled.unionByName(done)
-        unsettled = lists.where(tied).select(owner)
-        if unsettled.isEmpty():
-            break
-        asked *= 4
-        lists = more(unsettled, asked)
-    # Dense indexes ascend with the ids they stand for.
-    ranked = F.array_sort(
-        F.transform("recommendations", lambda e: F.struct((-e["rating"]).alias("below"), e[item].alias("idx")))
-    )
-    best = F.transform(
-        F.slice(ranked, 1, n), lambda e: F.struct(e["idx"].alias(item), (-e["below"]).alias("rating"))
-    )
-    return settled.select(owner, best.alias("recommendations"))
+def _with_ids(factors: DataFrame, index: DataFrame) -> DataFrame:
+    """(id, features) under original ids."""
+    return factors.select(F.col("id").alias("idx"), "features").join(index, "idx").select("id", "features")
 
 
-def _lists_for_users(model: Model, n: int, chosen: DataFrame | None = None) -> DataFrame:
-    if chosen is None:
-        lists = model.recommendForAllUsers(n + 1)
-    else:
-        lists = model.recommendForUserSubset(chosen, n + 1)
-    return _exact_lists(lists, model.recommendForUserSubset, "user_idx", "movie_idx", n)
-
-
-def _relabel_lists(
-    lists: DataFrame,
-    owner_col: str,
-    owner_index: DataFrame,
-    item_col: str,
-    item_index: DataFrame,
-    owner_name: str,
-    item_name: str,
-) -> DataFrame:
-    """Map (owner idx, [(item idx, score)]) lists to original ids, sorted by score then id.
-
-    The lists are exploded (n entries per owner), joined to both id tables on their indexes
-    and gathered again per owner; each list is re-sorted so equal scores go to the smaller id.
-    """
-    entries = lists.select(
-        F.col(owner_col).alias("_owner_idx"),
-        F.explode("recommendations").alias("_e"),
-    ).select("_owner_idx", F.col(f"_e.{item_col}").alias("_item_idx"), F.col("_e.rating").alias("rating"))
-    o = owner_index.select(F.col("id").alias(owner_name), F.col("idx").alias("_owner_idx"))
-    i = item_index.select(F.col("id").alias(item_name), F.col("idx").alias("_item_idx"))
-    mapped = entries.join(o, "_owner_idx").join(i, "_item_idx")
-    gathered = mapped.groupBy(owner_name).agg(
-        F.collect_list(F.struct(F.col(item_name), F.col("rating"))).alias("_l")
-    )
-    ordered = F.array_sort(
-        "_l",
-        lambda a, b: F.when(a["rating"] > b["rating"], -1)
-        .when(a["rating"] < b["rating"], 1)
-        .when(a[item_name] < b[item_name], -1)
-        .when(a[item_name] > b[item_name], 1)
-        .otherwise(0),
-    )
-    return gathered.select(owner_name, ordered.alias("recommendations"))
+def _as_lists(lists: DataFrame, owner: str, item: str) -> DataFrame:
+    named = F.transform("entries", lambda e: F.struct(e["item"].alias(item), e["score"].alias("rating")))
+    return lists.select(F.col("owner").alias(owner), named.alias("recommendations"))
 
 
 def recommend_movies(
-    model: Model, users: DataFrame, movies: DataFrame, n: int = 10, subset: DataFrame | None = None
+    model: Model,
+    users: DataFrame,
+    movies: DataFrame,
+    n: int = 10,
+    subset: DataFrame | None = None,
+    seen: DataFrame | None = None,
 ) -> DataFrame:
-    """Top ``n`` movies per user (already rated ones included), with original ids.
+    """Top ``n`` movies per user with original ids, equal scores going to the smaller id.
 
     ``subset`` is a frame of user_id values; without it every user with factors gets a list.
+    ``seen`` has (user_id, movie_id) pairs to leave out; without it rated movies are included.
     """
-    chosen = None
+    owners = _with_ids(model.userFactors, users)
     if subset is not None:
-        index = users.select(F.col("id").alias("user_id"), F.col("idx").alias("user_idx"))
-        chosen = subset.select("user_id").join(index, "user_id").select("user_idx")
-    lists = _lists_for_users(model, n, chosen)
-    return _relabel_lists(lists, "user_idx", users, "movie_idx", movies, "user_id", "movie_id")
+        owners = owners.join(subset.select(F.col("user_id").alias("id")), "id", "left_semi")
+    if seen is not None:
+        seen = seen.select(F.col("user_id").alias("owner"), F.col("movie_id").alias("item"))
+    return _as_lists(top_lists(owners, _with_ids(model.itemFactors, movies), n, seen), "user_id", "movie_id")
 
 
 def recommend_users(model: Model, users: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` users per movie, with original ids."""
-    lists = _exact_lists(
-        model.recommendForAllItems(n + 1),
-        lambda movies, entries: model.recommendForItemSubset(movies, entries),
-        "movie_idx",
-        "user_idx",
-        n,
-    )
-    return _relabel_lists(lists, "movie_idx", movies, "user_idx", users, "movie_id", "user_id")
+    lists = top_lists(_with_ids(model.itemFactors, movies), _with_ids(model.userFactors, users), n)
+    return _as_lists(lists, "movie_id", "user_id")
 
 
 def flatten_lists(lists: DataFrame, owner: str, item: str, k: int) -> DataFrame:
@@ -279,8 +206,8 @@ def coverage(model: Model, n: int = 10) -> DataFrame:
     blocked all-user scoring; only the distinct recommended movie indexes are kept.
     """
     listed = (
-        _lists_for_users(model, n)
-        .select(F.explode("recommendations.movie_idx").alias("movie_idx"))
+        top_lists(model.userFactors, model.itemFactors, n)
+        .select(F.explode("entries.item").alias("movie_idx"))
         .distinct()
         .agg(F.count("*").alias("recommended_movies"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinelytics.operators import cleansing, documents, opinions, reduction, statistics
 from cinelytics.operators.approx import approx_genre_reach, approx_profile, frequent_movies
 from cinelytics.operators.sampling import seeded_shuffle
+from cinelytics.operators.similarity import similar_audiences
 from cinelytics.plans.sql import CLEAN_CTE, TRAINABLE_CTE
 from cinelytics.schemas import CLEAN_COLUMNS, RATINGS_COLUMNS
 from cinelytics.sources.tables import (
@@ -409,6 +410,30 @@ SELECT user_id, count(*) AS rating_count,
 FROM clean GROUP BY user_id"""
 
 
+def movies_liked_together(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """For each movie the ``n`` movies whose admirers overlap most with its own.
+
+    A user likes a movie that they have given at least 4 in some cleansed row.
+    """
+    liked = cleansed(spark, root).where(F.col("rating") >= 4)
+    return similar_audiences(liked.select("user_id", "movie_id"), n)
+
+
+MOVIES_LIKED_TOGETHER_SQL = f"""WITH {CLEAN_CTE},
+likes AS (SELECT DISTINCT user_id, movie_id FROM clean WHERE rating >= 4),
+sizes AS (SELECT movie_id, count(*) AS size FROM likes GROUP BY movie_id),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_movie_id, count(*) AS shared_users
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id != b.movie_id GROUP BY ALL),
+scored AS (
+  SELECT p.*, shared_users / (s.size + t.size - shared_users) AS similarity
+  FROM pairs p JOIN sizes s USING (movie_id) JOIN sizes t ON t.movie_id = similar_movie_id)
+SELECT movie_id,
+       CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id) AS INTEGER) AS rank,
+       similar_movie_id, shared_users, similarity
+FROM scored QUALIFY rank <= 10"""
+
+
 # --- approximate summaries -------------------------------------------------------------
 
 

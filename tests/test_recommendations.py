@@ -220,15 +220,23 @@ def test_ties_go_to_the_smallest_ids(spark):
     assert len(lists) == 30 and all(len(r.recommendations) == 10 for r in lists)
 
 
-def test_longer_lists_are_asked_for_while_scores_tie(spark):
-    """Made-up scores: films 0-29 tie, 30-39 score lower; the first lists hold the last films."""
-    def listed(entries):
-        best = [(i, 4.0) for i in reversed(range(30))] + [(i, 1.0) for i in range(30, 40)]
-        schema = "user_idx int, recommendations array<struct<movie_idx: int, rating: float>>"
-        return spark.createDataFrame([(7, best[:entries])], schema)
-
-    got = rec._exact_lists(listed(11), lambda users, n: listed(n), "user_idx", "movie_idx", 10).collect()
-    assert [[e.movie_idx for e in r.recommendations] for r in got] == [list(range(10))]
+def test_top_lists_against_brute_force(spark, monkeypatch):
+    """Made-up vectors, many of them equal, over several blocks, with some items ruled out."""
+    from cinelytics.operators import toplists
+
+    for name, size in (("OWNERS", 20), ("ITEMS", 30), ("_TILE", 100)):
+        monkeypatch.setattr(toplists, name, size)
+    vector = lambda i: [float(i % 3 - 1), float(i % 2)]
+    owners = [(i, vector(i)) for i in range(50)]
+    items = [(1000 + i, vector(i // 5)) for i in range(100)]
+    excluded = [(o, 1000 + i) for o in range(0, 50, 3) for i in range(100) if (i + o) % 4] + [(1, i) for i, _ in items]
+    tables = [spark.createDataFrame(rows, "id long, features array<float>") for rows in (owners, items)]
+    lists = toplists.top_lists(*tables, 10, spark.createDataFrame(excluded * 2, "owner long, item long"))
+    found = {r.owner: [(e.item, e.score) for e in r.entries] for r in lists.collect()}
+    out = set(excluded)
+    for owner, u in owners:
+        best = sorted((-(u[0] * v[0] + u[1] * v[1]), i) for i, v in items if (owner, i) not in out)[:10]
+        assert found.get(owner, []) == [(i, -below) for below, i in best]
 
 
 def test_no_ratings_to_train_on(spark, sf001, tmp_path):
