@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from cinelytics.sources.files import (
     write_partitioned,
 )
 from cinelytics.sources.store import CollectionStore
+from cinelytics.sources.tables import STORED_MOVIES, STORED_USERS, read_table
 
 
 def ratings_csv_roundtrip(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -49,6 +52,64 @@ def partitioned_ratings_layout(
     return spark.read.schema(CLEAN_RATINGS).parquet(output).select(*CLEAN_COLUMNS)
 
 
+# The fields that stored collections are looked up by.
+INDEXED = {
+    "users": ["user_id", "average_rating"],
+    "movies": ["movie_id", "genre", "average_rating"],
+    "ratings": ["user_id", "movie_id", "rating"],
+}
+
+
+def index_effectiveness(
+    spark: SparkSession,
+    root: str,
+    user_id: int | None = None,
+    movie_id: int | None = None,
+    store_root: str | None = None,
+    rows_per_file: int = 1_000_000,
+) -> DataFrame:
+    """One lookup by each indexed field of each stored collection: its matches and the files it reads.
+
+    The user and the movie to look up are by default those with the largest ids in the stored
+    collections; an id that no document has matches nothing.
+    """
+    users, movies = read_table(spark, root, STORED_USERS), read_table(spark, root, STORED_MOVIES)
+    largest = lambda rows, key: rows.agg(F.max(key)).first()[0]
+    user_id = largest(users, "user_id") if user_id is None else user_id
+    movie_id = largest(movies, "movie_id") if movie_id is None else movie_id
+    store = CollectionStore(spark, store_root or scratch_path(spark, "lookups"))
+    for name, rows in {"users": users, "movies": movies, "ratings": cleansed(spark, root)}.items():
+        store.write_for_lookups(name, rows, INDEXED[name], rows_per_file)
+    best = float("inf")
+    lookups = [
+        ("users", "user_id", user_id), ("users", "average_rating", 4.0, best),
+        ("movies", "movie_id", movie_id), ("movies", "genre", "Drama"), ("movies", "average_rating", 4.5, best),
+        ("ratings", "user_id", user_id), ("ratings", "movie_id", movie_id), ("ratings", "rating", 5),
+    ]
+    report = []
+    for name, field, *wanted in lookups:
+        found, files, read = store.find(name, field, *wanted)
+        count = lambda n: F.lit(n).cast("long")
+        report.append(found.agg(F.count("*").alias("matches")).select(
+            F.lit(name).alias("collection"), F.lit(field).alias("field"), "matches",
+            count(files).alias("files"), count(read).alias("files_read"),
+        ))
+    return reduce(DataFrame.unionByName, report)
+
+
+# Reference SQL (DuckDB) for the matches of the default lookups.
+INDEX_MATCHES_SQL = f"""WITH {CLEAN_CTE},
+u AS (SELECT max(user_id) FROM stored_users), m AS (SELECT max(movie_id) FROM stored_movies)
+SELECT 'users' AS collection, 'user_id' AS field, count(*) AS matches FROM stored_users WHERE user_id = (FROM u)
+UNION ALL SELECT 'users', 'average_rating', count(*) FROM stored_users WHERE average_rating >= 4 AND NOT isnan(average_rating)
+UNION ALL SELECT 'movies', 'movie_id', count(*) FROM stored_movies WHERE movie_id = (FROM m)
+UNION ALL SELECT 'movies', 'genre', count(*) FROM stored_movies WHERE genre = 'Drama'
+UNION ALL SELECT 'movies', 'average_rating', count(*) FROM stored_movies WHERE average_rating >= 4.5 AND NOT isnan(average_rating)
+UNION ALL SELECT 'ratings', 'user_id', count(*) FROM clean WHERE user_id = (FROM u)
+UNION ALL SELECT 'ratings', 'movie_id', count(*) FROM clean WHERE movie_id = (FROM m)
+UNION ALL SELECT 'ratings', 'rating', count(*) FROM clean WHERE rating = 5"""
+
+
 class DuplicateKeyError(ValueError):
     pass
 
@@ -56,9 +117,8 @@ class DuplicateKeyError(ValueError):
 def build_collections(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Build the users, movies and ratings collections into a new store, then query them.
 
-    Nothing is written when a movie_id would occur twice.  Layouts: users range-sorted by
-    user_id, movies sorted by genre then average_rating, ratings one folder per rating value
-    sorted by user_id and movie_id.  The demonstration queries (collection counts, users with
+    Nothing is written when a movie_id would occur twice.  Each collection is laid out for lookups by
+    every field of ``INDEXED``.  The demonstration queries (collection counts, users with
     a mean of at least 4.0, top genres by movie count, five movies with a mean of at least
     4.5) are written to the store's ``_reports`` folder.  Returns the stored movies.
     """
@@ -69,16 +129,13 @@ def build_collections(spark: SparkSession, root: str, store_root: str | None = N
     # every collection reads them, and the key check runs on the very documents written
     clean = materialize(cleansed(spark, root), "build-cleansed")
     movies = materialize(documents.movie_documents(clean), "build-movies")
-    users = documents.user_documents(clean)
+    users = materialize(documents.user_documents(clean), "build-users")
     ratings = documents.rating_documents(clean)
     repeated = C.repeated_keys("movie_id", movies).limit(1).collect()
     if repeated:
         raise DuplicateKeyError(f"movie_id {repeated[0]['movie_id']} occurs more than once")
-    store.write_laid_out("users", users, sort_by=["user_id"])
-    store.write_laid_out("movies", movies, sort_by=["genre", "average_rating", "movie_id"])
-    store.write_laid_out(
-        "ratings", ratings, partition_by=["rating"], sort_by=["user_id", "movie_id"]
-    )
+    for name, rows in {"users": users, "movies": movies, "ratings": ratings}.items():
+        store.write_for_lookups(name, rows, INDEXED[name])
     s_users, s_movies = store.read("users"), store.read("movies")
     s_ratings = store.read("ratings")
     reports = f"{store.root}/_reports"

@@ -209,3 +209,26 @@ def test_restartable_load_matches_sql(spark, odd):
 def test_late_arrival_report_matches_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(loading.late_arrival_report(spark, root), root, loading.LATE_ARRIVAL_REPORT_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_lookups_read_few_files(spark, request, which):
+    root = request.getfixturevalue(which)
+    report = storage.index_effectiveness(spark, root, rows_per_file=500)
+    assert_same(report.select("collection", "field", "matches"), root, storage.INDEX_MATCHES_SQL)
+    for row in report.collect():
+        assert row.files > 8 and row.files_read < row.files, row
+
+
+def test_lookups_in_odd_collections(spark):
+    """Made-up documents: one value in most rows, null, NaN, and no rows at all."""
+    store = CollectionStore(spark, scratch_path(spark, "lookup-test"))
+    rows = [(i, "common" if i % 3 else f"g{i}", 1.0 if i % 2 else float("nan")) for i in range(90)] + [(None, None, None)]
+    table = spark.createDataFrame(rows, "k long, genre string, mean double")
+    store.write_for_lookups("c", table, ["k", "genre", "mean"])
+    assert store.read("c").count() == 91
+    matches = lambda *lookup: store.find("c", *lookup)[0].count()
+    assert matches("genre", "common") == 60 and matches("genre", "none") == 0
+    assert matches("mean", 0.5, float("inf")) == 45 and matches("k", 10, 19) == 10
+    store.write_for_lookups("c", table.limit(0), ["k", "genre", "mean"])
+    assert matches("k", 10) == 0
