@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.functions.time import utc_day
+
 
 def latency_summary(runs: DataFrame) -> DataFrame:
     """Per (query_name, variant): run count, mean, min, max, sample spread, last result count.
@@ -38,3 +40,28 @@ def latency_improvement(runs: DataFrame) -> DataFrame:
     return out.withColumn(
         "improvement_pct", F.when(b != 0, F.try_divide(b - t, b) * F.lit(100.0))
     )
+
+
+# Size of a sketch: its quantiles are off by about 0.2 percent of the runs.
+_SKETCH = 2000
+
+
+def daily_sketches(runs: DataFrame) -> DataFrame:
+    """One quantile sketch of bounded size per UTC day, query and variant; null and NaN are left out."""
+    timed = runs.where(F.col("seconds").isNotNull() & ~F.isnan("seconds"))
+    return timed.groupBy(utc_day("started_at").alias("day"), "query_name", "variant").agg(
+        F.count("*").alias("runs"), F.kll_sketch_agg_double("seconds", F.lit(_SKETCH)).alias("sketch")
+    )
+
+
+def latency_percentiles(days: DataFrame) -> DataFrame:
+    """Median, 95th and 99th percentile per month, and over all months (``month`` null), from sketches."""
+    merged = lambda rows, *keys: rows.groupBy("query_name", "variant", *keys).agg(
+        F.sum("runs").alias("runs"), F.kll_merge_agg_double("sketch", F.lit(_SKETCH)).alias("sketch")
+    )
+    months = merged(days.withColumn("month", F.trunc("day", "month")), "month")
+    total = merged(days).withColumn("month", F.lit(None).cast("date"))
+    quantile = lambda q: F.kll_sketch_get_quantile_double("sketch", F.lit(q))
+    return months.unionByName(total).select(
+        "query_name", "variant", "month", "runs", quantile(0.5).alias("p50"), quantile(0.95).alias("p95"), quantile(0.99).alias("p99")
+    )

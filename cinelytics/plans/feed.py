@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelytics.operators import cleansing, documents, reduction, statistics
 from cinelytics.operators.numbering import ordered_index
 from cinelytics.schemas import EXPORT_DOCUMENTS, RATINGS_COLUMNS
-from cinelytics.session import scratch_path
+from cinelytics.session import materialize, scratch_path
 from cinelytics.sources import feed
 from cinelytics.sources.files import write_json_lines, write_parquet
 from cinelytics.sources.store import CollectionStore
@@ -19,6 +19,11 @@ from cinelytics.sources.tables import FEED, RATINGS, read_table, table_path
 FEED_ORDER = ("feed_file", "line_no")
 
 
+def landed_lines(spark: SparkSession, root: str, files: str | None) -> DataFrame:
+    """Lines of the rating files under the path ``files``; without one, of the stored table of lines."""
+    return feed.read_feed_files(spark, files) if files else read_table(spark, root, FEED)
+
+
 def classified_feed(spark: SparkSession, root: str) -> DataFrame:
     return feed.classify_lines(read_table(spark, root, FEED))
 
@@ -39,10 +44,12 @@ def ingest(spark: SparkSession, lines: DataFrame, output: str) -> tuple[DataFram
     return rows, bad
 
 
-def ingest_rating_feed(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def ingest_rating_feed(
+    spark: SparkSession, root: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
     """Typed rows of every well-formed landed line; malformed lines go to quarantine."""
     output = output or scratch_path(spark, "feed-ingest")
-    rows, _ = ingest(spark, read_table(spark, root, FEED), output)
+    rows, _ = ingest(spark, landed_lines(spark, root, files), output)
     return rows
 
 
@@ -65,6 +72,7 @@ def user_document_export(
     max_users: int | None = 100,
     max_movies: int | None = 500,
     output: str | None = None,
+    files: str | None = None,
 ) -> DataFrame:
     """Cap and cleanse landed rows, then export one rating document per user as JSON.
 
@@ -73,7 +81,7 @@ def user_document_export(
     documents with snake_case names.
     """
     output = output or scratch_path(spark, "user-export")
-    rows, _ = ingest(spark, read_table(spark, root, FEED), f"{output}/ingest")
+    rows, _ = ingest(spark, landed_lines(spark, root, files), f"{output}/ingest")
     _, clean = capped_clean_rows(rows, max_users, max_movies)
     lists = documents.user_rating_lists(clean, FEED_ORDER)
     write_json_lines(documents.to_export_documents(lists), f"{output}/documents")
@@ -88,6 +96,7 @@ def processing_report(
     max_users: int | None = 100,
     max_movies: int | None = 500,
     output: str | None = None,
+    files: str | None = None,
 ) -> DataFrame:
     """Row and key counts at each stage of the document export, as one row.
 
@@ -95,8 +104,9 @@ def processing_report(
     lowest user ids as samples in ``output``/samples.
     """
     output = output or scratch_path(spark, "processing-report")
-    rows, _ = ingest(spark, read_table(spark, root, FEED), f"{output}/ingest")
+    rows, _ = ingest(spark, landed_lines(spark, root, files), f"{output}/ingest")
     reduced, clean = capped_clean_rows(rows, max_users, max_movies)
+    clean = materialize(clean, "report-cleansed")
     initial = rows.agg(
         F.count("*").alias("initial_rows"),
         F.count_distinct("user_id").alias("unique_users_initial"),
@@ -134,6 +144,7 @@ def cleanse_and_summarise(
     max_users: int | None = 100,
     max_movies: int | None = 500,
     output: str | None = None,
+    files: str | None = None,
 ) -> DataFrame:
     """Cap and cleanse landed rows, save them as Parquet and compute the summary statistics.
 
@@ -142,7 +153,7 @@ def cleanse_and_summarise(
     4 or more, top five genres) are computed from the saved rows and saved beside them.
     """
     output = output or scratch_path(spark, "cleanse-summarise")
-    rows, _ = ingest(spark, read_table(spark, root, FEED), f"{output}/ingest")
+    rows, _ = ingest(spark, landed_lines(spark, root, files), f"{output}/ingest")
     _, clean = capped_clean_rows(rows, max_users, max_movies)
     write_parquet(clean, f"{output}/cleansed")
     saved = spark.read.parquet(f"{output}/cleansed")

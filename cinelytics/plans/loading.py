@@ -19,23 +19,17 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelytics.functions.time import utc_day
 from cinelytics.plans.ratings import ratings_table
 from cinelytics.schemas import RATINGS, RATINGS_COLUMNS
 from cinelytics.session import scratch_path
 
-_MICROS_PER_DAY = 86_400_000_000
 _UNDATED = "undated"  # in place of the day for rows without a loading time
 
 
-def utc_day(ts: str = "loaded_at") -> Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    micros = F.unix_micros(F.col(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
-
-
 class DailyLoader:
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark

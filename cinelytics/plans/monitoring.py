@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelytics.operators import timing
+from cinelytics.session import scratch_path
 from cinelytics.sources.tables import TIMINGS, read_table
 
 
@@ -34,3 +35,14 @@ FROM (SELECT query_name,
              avg(seconds) FILTER (WHERE variant = 'baseline') AS baseline_avg,
              avg(seconds) FILTER (WHERE variant = 'tuned') AS tuned_avg
       FROM timing_runs WHERE seconds IS NOT NULL GROUP BY query_name)"""
+
+
+def latency_percentiles(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Median, 95th and 99th percentile times per query, variant and month, and over all months.
+
+    The new folder ``output`` takes one small summary per day, query and variant; everything else is
+    merged from these.
+    """
+    output = output or scratch_path(spark, "latency-days")
+    timing.daily_sketches(read_table(spark, root, TIMINGS)).write.parquet(output)
+    return timing.latency_percentiles(spark.read.parquet(output))

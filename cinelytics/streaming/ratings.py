@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.operators.cleansing import cleanse_ratings
-from cinelytics.plans.loading import utc_day
+from cinelytics.functions.time import utc_day
 from cinelytics.schemas import CLEAN_COLUMNS, RATINGS
 from cinelytics.streaming.sinks import changelog_writer, latest_by_key, run_to_end, snapshot
 
