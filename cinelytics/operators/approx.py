@@ -1,20 +1,16 @@
 """Approximate summaries for very large rating tables.
 
-Distinct counts use HyperLogLog++ sketches, merged map-side; frequent movies use mergeable
-Misra-Gries summaries computed per task.  Both keep memory per task bounded no matter how
+Distinct counts use HyperLogLog++ sketches and frequent movies a frequent-items sketch, both merged
+map-side.  Both keep memory per task bounded no matter how
 large the table or how hot one key is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from cinelytics.session import materialize
 
 # Relative standard deviation of the distinct-count sketches (about 1 % error).
 SKETCH_RSD = 0.01
@@ -38,37 +34,6 @@ def approx_genre_reach(clean: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
     )
 
 
-def _misra_gries(key: str, capacity: int):
-    """Per-task Misra-Gries summary over Arrow batches, plus the task's row count.
-
-    Each batch is counted exactly and merged into the running summary; when the summary holds
-    more than ``capacity`` keys, the (capacity+1)-th largest count is subtracted from all and
-    non-positive counters are dropped.  A counter then undercounts its key by at most
-    rows / (capacity + 1), and summaries of different tasks simply add up.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            keys = batch[key].dropna()
-            rows += len(batch)
-            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame(
-            {
-                "is_total": [False] * len(counters) + [True],
-                key: list(counters.index.astype("int64")) + [None],
-                "count": list(counters.values.astype("int64")) + [rows],
-            }
-        )
-        yield out
-
-    return summarise
-
-
 def frequent_movies(
     clean: DataFrame,
     share: float = 0.01,
@@ -81,27 +46,12 @@ def frequent_movies(
     and each estimate is within ``max_error`` x rows of the true count.  Repeated rows count
     each time.
     """
-    capacity = int(2 / max_error)  # error bound rows / (capacity + 1) <= max_error / 2
-    schema = T.StructType(
-        [
-            T.StructField("is_total", T.BooleanType()),
-            T.StructField(key, T.LongType()),
-            T.StructField("count", T.LongType()),
-        ]
-    )
-    # one pass over the rows; the summaries (capacity + 1 rows per task) are stored so the
-    # total and the estimates are both read from them
-    summaries = materialize(
-        clean.select(key).mapInPandas(_misra_gries(key, capacity), schema), "frequent-keys"
-    )
-    rows = summaries.where("is_total").agg(F.sum("count")).scalar()
-    estimates = (
-        summaries.where(~F.col("is_total"))
-        .groupBy(key)
-        .agg(F.sum("count").alias("rating_count"))
+    tracked = ceil(5 / max_error)  # the sketch errs by less than 4 / tracked of the rows
+    # At 3/4 of the share: a true share keeps its estimate above it, half a share below.
+    most = ceil(1 / (0.75 * share)) + 1
+    found = clean.agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k({key}, {most}, {tracked}) FILTER (WHERE {key} IS NOT NULL)").alias("top")
     )
-    # report at 3/4 of the share: true >= share gives an estimate >= share - max_error / 2,
-    # true < share / 2 gives an estimate below it
-    return estimates.where(F.col("rating_count") >= rows * F.lit(0.75 * share)).select(
-        key, F.col("rating_count").cast("bigint")
+    return found.select("rows", F.inline("top")).where(F.col("count") >= F.col("rows") * (0.75 * share)).select(
+        F.col("item").alias(key), F.col("count").alias("rating_count")
     )

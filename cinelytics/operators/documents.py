@@ -85,7 +85,7 @@ def movie_documents(clean: DataFrame, order: str = "seq") -> DataFrame:
     """The movies collection: first title and genre, count, mean and a 1..5 histogram.
 
     Ratings of 0 count in total_ratings and the mean but have no histogram bin.  Rows are summed
-    up per movie, title and genre first, so one scan suffices and only sums are shuffled.
+    up per movie, title and genre first, so only sums are shuffled and joined.
     """
     bins = [str(k) for k in range(1, 6)]
     variants = (
@@ -98,15 +98,15 @@ def movie_documents(clean: DataFrame, order: str = "seq") -> DataFrame:
             *[F.count_if(F.col("rating") == int(k)).alias(k) for k in bins],
         )
     )
-    return (
-        variants.groupBy("movie_id")
-        .agg(
-            F.min_by(F.struct("title", "genre"), "_first").alias("_named"),
-            F.sum("_rows").alias("total_ratings"),
-            (F.sum("_sum") / F.sum("_rows")).alias("average_rating"),
-            F.struct(*[F.sum(k).alias(k) for k in bins]).alias("rating_distribution"),
-        )
-        .select("movie_id", "_named.title", "_named.genre", "total_ratings", "average_rating", "rating_distribution")
+    totals = variants.groupBy("movie_id").agg(
+        F.min("_first").alias("_first"),
+        F.sum("_rows").alias("total_ratings"),
+        (F.sum("_sum") / F.sum("_rows")).alias("average_rating"),
+        *[F.sum(k).alias(k) for k in bins],
+    )
+    named = variants.select("movie_id", "_first", "title", "genre")
+    return totals.join(named, ["movie_id", "_first"]).select(
+        "movie_id", "title", "genre", "total_ratings", "average_rating", F.struct(*bins).alias("rating_distribution")
     )
 
 

@@ -322,3 +322,29 @@ def test_no_landed_lines(spark, tmp_path):
     assert P.ingest_rating_feed(spark, root).collect() == []
     assert P.user_document_export(spark, root).collect() == []
     assert P.processing_report(spark, root).first()["initial_rows"] == 0
+
+
+def test_large_files_are_split_with_exact_line_numbers(spark, tmp_path):
+    """Made-up files, read in splits of a few lines; one starts with a byte-order mark."""
+    lines = {
+        name: [mark + "userID,movieID,title,genre,rating", *(f"{i},{i % 7},Title {i},Drama,{i % 6}" for i in range(500))]
+        for name, mark in (("a.csv", "\ufeff"), ("b.csv", ""))
+    }
+    (tmp_path / "a.csv").write_text("\n".join(lines["a.csv"]))
+    (tmp_path / "b.csv").write_text("\n".join(lines["b.csv"]) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        read = feed.read_feed_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = [(name, i, line) for name, of_file in lines.items() for i, line in enumerate(of_file, 1)]
+    assert sorted(tuple(r) for r in read) == sorted(expected)
+
+
+def test_export_of_rating_files(spark, tmp_path):
+    # a made-up rating file in place of the stored table of lines
+    (tmp_path / "one.csv").write_text("userID,movieID,title,genre,rating\n5,6,Film, Drama ,4.9\n")
+    (row,) = P.user_document_export(spark, "/no/tables", files=str(tmp_path)).collect()
+    assert (row.user_id, [tuple(e) for e in row.ratings]) == (5, [(6, "Film", "Drama", 4.0)])
+    assert P.processing_report(spark, "/no/tables", files=str(tmp_path)).first().cleansed_rows == 1
