@@ -13,11 +13,10 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.llm.rows import small, without
 from cinelytics.session import materialize
 
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Tables up to so many rows go to every task; larger ones are joined by a shuffle.
-BROADCAST_ROWS = 500_000
 
 _KEY = ["doc_id", "digest"]
 
@@ -55,10 +54,6 @@ def _grams(words: str, size: int) -> Column:
     )
 
 
-def _small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
     """Each window of the items: its ``gram``, its ``length`` in words, and the ``items`` with it.
 
@@ -81,7 +76,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = 10) ->
 
     Returns ``doc_id``, ``digest`` (of the text), ``n_words``, ``spans`` (start and length of
     each occurring window, by start) and ``items``; both are empty where nothing was found.
-    Rows equal in id and text give one row; a null text has no words.
+    Every row gives a row, repeated ones too; a null text has no words.
     """
     windows = materialize(benchmark_windows(benchmark, size), "benchmark-windows")
     lengths = sorted(r["length"] for r in windows.select("length").distinct().collect())
@@ -99,26 +94,27 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = 10) ->
     none = F.array().cast("array<bigint>")
     hashed = split.select(
         *_KEY,
+        F.monotonically_increasing_id().alias("row"),
         F.size("words").cast("long").alias("n_words"),
         F.flatten(F.array(*[F.coalesce(_runs("words", b, b, F.xxhash64), none) for b in blocks or [1]])).alias("blocks"),
     )
     checked = materialize(
-        hashed.select(*_KEY, "n_words", F.explode_outer("blocks").alias("block"))
-        .join(_small(known), "block", "left")
-        .groupBy(*_KEY, "n_words")
+        hashed.select("row", *_KEY, "n_words", F.explode_outer("blocks").alias("block"))
+        .join(small(known), "block", "left")
+        .groupBy("row", *_KEY, "n_words")
         .agg(F.coalesce(F.max("hit"), F.lit(False)).alias("suspect")),
         "suspects",
     )
 
     same = lambda a, b: a.doc_id.eqNullSafe(b.doc_id) & (a.digest == b.digest)
-    suspects = _small(checked.where("suspect").select(*_KEY))
+    suspects = small(checked.where("suspect").select(*_KEY).distinct())
     close = keyed.join(suspects, same(keyed, suspects), "left_semi").select(
         *_KEY, _words(_lower(F.col("text"))).alias("words")
     )
     grams = F.flatten(F.array(*[_grams("words", n) for n in lengths or [size]]))
     found = (
         close.select(*_KEY, F.size("words").alias("n"), F.inline(grams))
-        .join(_small(windows), ["gram", "length"])
+        .join(small(windows), ["gram", "length"])
         .groupBy(*_KEY)
         .agg(
             F.array_sort(F.collect_set(F.struct("start", "length"))).alias("spans"),
@@ -144,6 +140,4 @@ def covered_words(spans: str) -> Column:
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """The documents in which no benchmark window occurs, with all their columns."""
     found = find_passages(documents, benchmark, size).where(F.size("items") > 0).select(*_KEY)
-    keyed = documents.withColumn("_digest", F.xxhash64("text"))
-    held = documents["doc_id"].eqNullSafe(found.doc_id) & (F.col("_digest") == found.digest)
-    return keyed.join(found, held, "left_anti").drop("_digest")
+    return without(documents, materialize(found.distinct(), "contaminated"))

@@ -4,6 +4,8 @@ Lines are parsed down a tree of fixed depth: by their number of tokens, then by
 tokens, with numbers blanked out.  Lines in one leaf that agree with a sample in four fifths of
 their tokens are one template, whatever varies in the rest.  Lines that miss it get samples of
 their own, until no two that are left agree.  Short lines are only compared as a whole.
+
+Two documents may share a line by chance, so a template counts only once several documents have it.
 """
 
 from __future__ import annotations
@@ -11,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.llm.rows import match, small
 from cinelytics.session import materialize
 
 LEADING_TOKENS = 3
 MIN_TOKENS = 5  # shorter lines carry too little to tell what varies in them
 PARTS, AGREEING_PARTS = 5, 4
+MIN_DOCUMENTS = 5  # that use a template before its lines are dropped
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -79,9 +83,11 @@ def _templates(lines: DataFrame) -> DataFrame:
         left = pairs.join(alike.select("exact").distinct(), "exact", "left_anti").select("exact", "block")
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
+def repeated_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The lines (``id``, ``digest``, ``number``) whose template an earlier document has.
 
+    Only templates that occur in ``min_documents`` documents or more count.
+
     Earlier means with a smaller ``doc_id``; documents without one come last.  Of each template
     the first document keeps its lines, so no text disappears from the corpus.
     """
@@ -98,34 +104,38 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     # In most leaves all lines are equal; only the others are compared, one of each kind.
     varied = lines.join(leaves.where("varied"), "leaf").groupBy("leaf", "exact").agg(F.first("tokens").alias("tokens"))
     templates = _templates(materialize(varied, "varied-lines"))
-    found = shared.join(templates, "exact", "left").select(
-        "id", "digest", "number", F.coalesce("template", "exact").alias("template")
+    found = materialize(
+        shared.join(templates, "exact", "left").select(
+            "id", "digest", "number", F.coalesce("template", "exact").alias("template")
+        ),
+        "templates-of-lines",
     )
-    firsts = found.groupBy("template").agg(F.min(order).alias("first"))
-    return found.join(firsts, "template").where(order > F.col("first")).select("id", "digest", "number").distinct()
+    used = found.groupBy("template", "id", "digest").agg(F.lit(1).alias("one")).groupBy("template").agg(
+        F.min(order).alias("first"), F.count("*").alias("documents")
+    )
+    # Stored before the join, which can then split the lines of a very common template.
+    common = materialize(used.where(F.col("documents") >= min_documents).drop("documents"), "common-templates")
+    return found.join(small(common), "template").where(order > F.col("first")).select("id", "digest", "number").distinct()
 
 
-def drop_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` without the lines of templates that an earlier document has.
+def drop_repeated_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``documents`` without the lines of common templates that an earlier document has.
 
-    All rows and columns stay; ``text`` changes, and ``n_lines`` and ``n_dropped`` are added.  A
-    null text stays null and has no lines.
+    All rows and columns stay; ``text`` changes, and ``n_lines`` and ``n_dropped`` are added, in place
+    of columns of these names.  A null text stays null and has no lines.
     """
-    dropped = (
-        repeated_lines(documents)
-        .groupBy(F.col("id").alias("_id"), F.col("digest").alias("_of"))
-        .agg(F.collect_set("number").alias("_dropped"))
-    )
-    keyed = documents.withColumn("_digest", F.xxhash64("text"))
-    joined = keyed.join(
-        dropped, keyed.doc_id.eqNullSafe(dropped._id) & (keyed._digest == dropped._of), "left"
-    ).withColumn("_lines", F.split("text", "\n"))
-    numbers = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
-    rest = F.array_join(F.transform(numbers, lambda i: F.get("_lines", i)), "\n")
-    others = [c for c in documents.columns if c != "text"]
-    return joined.select(
-        *others,
-        F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(rest).alias("text"),
-        F.greatest(F.coalesce(F.size("_lines"), F.lit(0)), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+    dropped = materialize(
+        repeated_lines(documents, min_documents)
+        .groupBy(F.col("id").alias("doc_id"), "digest")
+        .agg(F.collect_set("number").alias("dropped")),
+        "dropped-lines",
     )
+    lines = F.split("row.text", "\n")
+    kept = F.filter(lines, lambda line, i: ~F.array_contains("dropped", i))
+    added = {
+        "n_lines": F.greatest(F.coalesce(F.size(lines), F.lit(0)), F.lit(0)),
+        "n_dropped": F.coalesce(F.size("dropped"), F.lit(0)),
+    }
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    columns = [text.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c not in added]
+    return match(documents, dropped, "left").select(*columns, *[n.cast("long").alias(name) for name, n in added.items()])

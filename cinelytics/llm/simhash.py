@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.llm.components import connected_components
+from cinelytics.llm.rows import once, without
 from cinelytics.session import materialize
 
 BITS = 64
@@ -108,17 +109,32 @@ def near_duplicates(documents: DataFrame, words_each: int = 3, radius: int = 2)
         return pd.Series([fingerprint(text, words_each) for text in texts], dtype="int64")
 
     marked = materialize(
-        documents.select("doc_id", prints("text").alias("fingerprint")), "fingerprints"
+        documents.select("doc_id", prints("text").alias("fingerprint"), F.xxhash64("text").alias("digest")), "fingerprints"
     )
     different = (
         marked.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     )
     found = connected_components(close_fingerprints(different, radius))
-    groups = different.join(found, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
+    groups = materialize(
+        different.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id")),
+        "fingerprint-groups",
+    )  # stored, so that the join can split the documents of a very common fingerprint
     return marked.join(groups, "fingerprint", "left").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
+        "digest",
     )
+
+
+def keep_one_of_each(documents: DataFrame, words_each: int = 3, radius: int = 2) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest id, with all columns.
+
+    Of different texts under that id, one stays; of repeated rows too.  Rows without an id belong to no
+    group, so only repeated ones go.
+    """
+    groups = materialize(near_duplicates(documents, words_each, radius), "near-duplicates")
+    smallest = groups.where("doc_id = component_id").groupBy("component_id").agg(F.min("digest").alias("kept"))
+    shared = smallest.join(groups.where("doc_id = component_id"), "component_id").where("digest != kept")
+    copies = groups.where("doc_id != component_id").select("doc_id", "digest").union(shared.select("doc_id", "digest"))
+    return without(once(documents), materialize(copies.distinct(), "copies"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 TABLE_ROWS = 1000
 TABLE_WORDS = 50_000
 CACHE_WORDS = 800_000
+CACHED_LENGTH = 50  # characters; in texts without spaces a word can be a whole line
 
 _RUNS = re.compile(" *[^ ]*")
 
@@ -45,13 +46,14 @@ class WordLengths(dict):
     def __missing__(self, word: str) -> int:
         # The model puts a space before whatever it encodes; a line break has none.
         count = len(self._model.encode(word)) - word.startswith("\n")
-        self[word] = count
+        if len(word) <= CACHED_LENGTH:
+            self[word] = count
         return count
 
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        if not self._by_word:
+        if not self._by_word or "▁" in text:  # which the model takes for a space
             return len(self._model.encode(text))
         if len(self) > len(self._known) + CACHE_WORDS:
             self.clear()

@@ -36,7 +36,7 @@ def prose(seed: int, words: int) -> str:
 
 LONG = prose(1, 4000)
 TEXTS = [
-    None, "", " ", "\n\n", "a", "A  b \n c", "É<s> x▁y\t\x85 z ", "<|endoftext|>", "Ünï cödé 12",
+    None, "", " ", "\n\n", "a", "A  b \n c", "a▁  b", "É<s> x▁y\t\x85 z ", "<|endoftext|>", "Ünï cödé 12",
     LONG, LONG, LONG.replace("bal", "bel", 1), prose(2, 120), prose(2, 120) + " end", prose(3, 60),
     prose(4, 300) + "\n" + prose(2, 120), "same line of five words here\n" * 30, "x" * 3000, "ab" * 700,
 ]
@@ -46,7 +46,7 @@ TEXTS = [
 def documents(spark):
     """All texts with ids, then a repeated row and a row without an id; extra columns clash."""
     rows = [(i, t, "en" if i % 2 else None, f"s{i % 3}", 0, "x", 1) for i, t in enumerate(TEXTS)]
-    return spark.createDataFrame([*rows, rows[12], (None, prose(3, 60), None, None, None, None, None)], SCHEMA)
+    return spark.createDataFrame([*rows, rows[13], (None, prose(3, 60), None, None, None, None, None)], SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -166,7 +166,7 @@ def test_contamination(spark, documents, none):
         words = split(text)
         for i in range(max(1, len(words) - 9) if words else 0):
             windows[tuple(words[i : i + 10])].add(item)
-    expected = set()
+    expected = []
     for doc_id, text in texts_of(documents):
         words, hit, found = split(text), set(), set()
         for gram, of in windows.items():
@@ -174,11 +174,11 @@ def test_contamination(spark, documents, none):
                 if tuple(words[i : i + len(gram)]) == gram:
                     hit.update(range(i, i + len(gram)))
                     found |= of
-        expected.add((doc_id, len(words), len(hit), tuple(sorted(found))))
+        expected.append((doc_id, len(words), len(hit), tuple(sorted(found))))
     got = contamination.find_passages(documents, benchmark).select(
         "doc_id", "n_words", contamination.covered_words("spans"), "items"
     )
-    assert {(*r[:3], tuple(sorted(r[3]))) for r in got.collect()} == expected
+    assert Counter((*r[:3], tuple(sorted(r[3]))) for r in got.collect()) == Counter(expected)
     kept = contamination.drop_contaminated(documents, benchmark)
     assert kept.columns == documents.columns and kept.count() == sum(not e[3] for e in expected)
     assert contamination.find_passages(none, benchmark).collect() == []
@@ -231,7 +231,7 @@ def test_line_templates(spark):
         (2, f"user 9 logged in at 08:15\nshort line\n{ten.replace('ten', 'end')}\nonly here are these words"),
         (3, None), (None, f"{ten}\nlast"),
     ]
-    cleaned = line_templates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    cleaned = line_templates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_documents=2)
     assert {(r.doc_id, r.text, r.n_lines, r.n_dropped) for r in cleaned.collect()} == {
         (1, rows[0][1], 3, 0), (2, "only here are these words", 4, 3), (3, None, 0, 0), (None, "last", 2, 1),
     }
@@ -239,7 +239,7 @@ def test_line_templates(spark):
 
 def dropped_lines(spark, texts):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    return {r.doc_id: r.n_dropped for r in line_templates.drop_repeated_lines(table).collect()}
+    return {r.doc_id: r.n_dropped for r in line_templates.drop_repeated_lines(table, min_documents=2).collect()}
 
 
 def test_words_may_vary_anywhere_in_a_line(spark):
@@ -313,6 +313,28 @@ def test_common_phrases_hide_no_passage(spark):
     assert {(r.doc_id, r.first_word, r.n_words) for r in found} == {(300, 70, 60), (301, 70, 60)}
 
 
+def test_lines_that_two_documents_share_by_chance(spark):
+    rows = [(i, text, 0, "x") for i, text in enumerate(["I want to go there", "I want to go home", "f() {\n}", "g() {\n}"])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n_lines int, _id string")
+    cleaned = line_templates.drop_repeated_lines(table).collect()
+    assert {(r.doc_id, r.text, r.n_dropped, r["_id"]) for r in cleaned} == {(i, text, 0, "x") for i, text, *_ in rows}
+
+
+def test_one_of_each_group_of_copies_stays(spark):
+    same, other = prose(2, 120), prose(3, 60)
+    rows = [(3, same), (5, same), (5, other), (7, "end"), (7, "end"), (None, "none"), (None, "none"), (None, same), (8, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter(map(tuple, corpus_pipeline.keep_one_of_each(spark, table, "").collect()))
+    assert kept == Counter([(3, same), (5, other), (7, "end"), (None, "none"), (None, same), (8, None)])
+
+
+def test_pipeline_stages_on_odd_rows(spark, sf001, documents, none):
+    """Clashing columns, repeated rows and nulls pass through, and so does an empty table."""
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, documents, sf001).columns == documents.columns
+        assert stage(spark, none, sf001).collect() == []
+
+
 def test_pipeline_stages(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     kept = documents
