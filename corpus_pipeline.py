@@ -12,36 +12,35 @@ from pyspark.sql import functions as F
 
 from cinelytics.llm import contamination, line_templates, quality_model, simhash
 from cinelytics.llm.jobs import pack
+from cinelytics.llm.rows import without
 from cinelytics.session import materialize
 from cinelytics.sources.tables import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id and text aren't among ``rejected`` (``doc_id``, ``digest``)."""
-    keyed = documents.withColumn("_digest", F.xxhash64("text"))
-    same = keyed.doc_id.eqNullSafe(rejected.doc_id) & (keyed._digest == rejected.digest)
-    return keyed.join(rejected, same, "left_anti").drop("_digest")
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop what the quality classifier rejects."""
+    """Drop what the quality classifier rejects.  A null text counts as an empty one."""
     judged = quality_model.classify_quality(docs, read_table(spark, root, "labels"))
-    return _without(docs, judged.where("not kept").select("doc_id", "digest"))
+    rejected = judged.where("not kept").select("doc_id", "digest").distinct()
+    return without(docs, materialize(rejected, "rejected"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop lines from templates of earlier documents; ``n_chars`` follows the text."""
+    """Drop lines from templates that several documents use; ``n_chars`` follows the text.
+
+    No row goes, repeated ones and null texts included.
+    """
     cleaned = line_templates.drop_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, words_each=3, radius=2)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Repeated rows are copies as well; texts that merely share an id are not.
+    """
+    return simhash.keep_one_of_each(docs, words_each=3, radius=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
