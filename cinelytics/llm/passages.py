@@ -1,11 +1,12 @@
 """Near-duplicate passages inside different documents.
 
-Two passages that are similar enough share a run of words without a change.  Of every run that
-long, the phrase with the smallest hash is an anchor in both texts.  Anchors that occur more than
-once, alone and together with each one that follows within a passage, are signatures: however
-common a phrase is, its company tells the texts around it apart.  What has a signature in common is
-laid side by side and judged by the shingles that both sides share, wherever words were put in or
-left out.
+Each hash function orders a text's shingles.  All sequences of a passage's length that have the same
+smallest shingle form a compact window: a node of the Cartesian tree over the hashes that spans at
+least a passage.  A sliding minimum finds these nodes without building the tree's lower part.  Joining
+the windows of two functions where they overlap gives sequences with two smallest shingles in common,
+and these two values are a signature.  Similar passages share it for most pairs of functions, and a
+phrase that many texts use says little in company of another.  What has a signature in common is laid
+side by side and judged by the shingles that both sides share, wherever words were put in or left out.
 """
 
 from __future__ import annotations
@@ -18,68 +19,106 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelytics.llm.rows import small
 from cinelytics.session import materialize
 
 SHINGLE_WORDS = 5
-ANCHOR_WORDS = 12
+# Passages of similarity 0.8 agree in one function with probability 0.8, in both of a pair with 0.64,
+# and in at least one of four pairs with 0.98.
+PAIRS = 4
 PORTION = 5_000  # passages that one document is asked for at a time, about
-_PLACE = np.uint64((1 << 26) - 1)
+STRETCH = 2_000  # shingles that are compared at a time, about
+BLOCK = 1_000_000  # shingles that are searched for windows at a time, unless one text has more
+_PLACE = np.uint64((1 << 31) - 1)
 
 
-def shingles(text: str, each: int = SHINGLE_WORDS) -> np.ndarray:
-    """A hash per ``each`` neighbouring words, in lower case."""
+def shingles(text: str) -> np.ndarray:
+    """A hash per ``SHINGLE_WORDS`` neighbouring words, in lower case."""
     from xxhash import xxh3_64_intdigest
 
     words = text.lower().split()
     hashes = np.fromiter(map(xxh3_64_intdigest, words), "uint64", len(words))
-    size = len(words) - each + 1
+    size = len(words) - SHINGLE_WORDS + 1
     if size < 1:
         return np.zeros(0, "uint64")
     total = np.zeros(size, "uint64")
-    for i in range(each):
+    for i in range(SHINGLE_WORDS):
         total = total * np.uint64(0xC2B2AE3D27D4EB4F) + hashes[i : i + size]
     return total ^ (total >> np.uint64(31))
 
 
-def unchanged_words(length: int, similarity: float) -> int:
-    """Words in a row that two passages of ``length`` shingles or more share at least.
+def _mixed(values: np.ndarray, seed: int) -> np.ndarray:
+    values = (values ^ np.uint64(seed * 0x9E3779B97F4A7C15 % (1 << 64))) * np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(29)
+    values *= np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(32))
 
-    Of n shingles a side, 2n * similarity / (1 + similarity) are shared, and each place where the
-    texts part costs a side one less than a shingle has words.
+
+def smallest(hashes: np.ndarray, length: int) -> np.ndarray:
+    """For each sequence of ``length`` hashes, the place of its smallest one, the leftmost of equals.
+
+    Runs of one place are the compact windows.
     """
-    runs = []
-    for n in range(length, 4 * length):
-        both = ceil(2 * n * similarity / (1 + similarity))
-        runs.append(ceil(both / ((n - both) // (SHINGLE_WORDS - 1) + 1)))
-    return min(runs) + SHINGLE_WORDS - 1
-
-
-def anchors(hashes: np.ndarray, among: int) -> np.ndarray:
-    """Places of the smallest of each ``among`` neighbouring hashes."""
-    if len(hashes) < among:
-        return np.zeros(0, "int64")
-    least = (hashes & ~_PLACE) | np.arange(len(hashes), dtype="uint64")  # the leftmost of equals is smaller
+    least = (hashes & ~_PLACE) | np.arange(len(hashes), dtype="uint64")
     width = 1
-    while width < among:
-        step = min(width, among - width)
+    while width < length:
+        step = min(width, length - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    return (least[np.concatenate(([True], least[1:] != least[:-1]))] & _PLACE).astype("int64")
+    return (least & _PLACE).astype("int64")
+
 
+def signatures(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of the passages in several texts, given as shingles.
+
+    Returns the number of the text, the signature and the place of one of its shingles.  No text
+    may have fewer than ``length`` shingles.
+    """
+    sizes = np.array([len(t) for t in texts])
+    ends = np.cumsum(sizes)
+    joined = np.concatenate(texts)
+    text = np.repeat(np.arange(len(texts)), sizes)[: len(joined) - length + 1]
+    inside = np.arange(len(text)) + length <= ends[text]  # sequences that don't run into the next text
+    found = []
+    for pair in range(PAIRS):
+        windows, values = [], []
+        for function in (2 * pair, 2 * pair + 1):
+            hashes = _mixed(joined, function + 1)
+            windows.append(smallest(hashes, length)[inside])
+            values.append(hashes)
+        (a, b), owner = windows, text[inside]
+        # The windows of a function follow each other, so where either one ends, so does an overlap.
+        begins = np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
+        a, b, owner = a[begins], b[begins], owner[begins]
+        found.append((owner, _mixed(values[0][a] + (values[1][b] << np.uint64(1)), pair + 1).view("int64"), a - (ends - sizes)[owner]))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _signatures(texts: DataFrame, length: int) -> DataFrame:
+    """``signature``, ``key`` and place (``at``), with the text's size in words."""
+
+    def frame(keys: list[int], hashes: list[np.ndarray]) -> pd.DataFrame:
+        owner, signature, at = signatures(hashes, length)
+        sizes = np.array([len(h) + SHINGLE_WORDS - 1 for h in hashes])
+        return pd.DataFrame({"signature": signature, "key": np.array(keys)[owner], "at": at, "size": sizes[owner]})
 
-def _anchors(texts: DataFrame, phrase: int, among: int) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.zeros((0, 3), "int64")]
+            keys, hashes, waiting = [], [], 0
             for key, text in zip(batch["key"], batch["text"]):
-                hashes = shingles(text, phrase)
-                hashes *= np.uint64(0x9E3779B97F4A7C15)
-                hashes ^= hashes >> np.uint64(32)
-                at = anchors(hashes, among)
-                found.append(np.column_stack([hashes[at].view("int64"), np.full(len(at), key), at]))
-            yield pd.DataFrame(np.concatenate(found), columns=["mark", "key", "at"])
+                one = shingles(text)
+                if len(one) < length:
+                    continue
+                keys.append(key)
+                hashes.append(one)
+                waiting += len(one)
+                if waiting >= BLOCK:
+                    yield frame(keys, hashes)
+                    keys, hashes, waiting = [], [], 0
+            if keys:
+                yield frame(keys, hashes)
 
-    return texts.mapInPandas(find, "mark long, key long, at long")
+    return texts.mapInPandas(find, "signature long, key long, at int, size int")
 
 
 def _shared_runs(a: np.ndarray, b: np.ndarray, shift: int, slack: int, least: int) -> list[tuple[int, int, int]]:
@@ -158,43 +197,54 @@ def _numbered_runs(spans: DataFrame, *by: str) -> DataFrame:
     return spans.withColumn("begins", begins).withColumn("part", F.sum("begins").over(line))
 
 
+def _copies(ids: DataFrame, sizes: DataFrame) -> DataFrame:
+    """A passage over the whole text for each document whose text another one has too."""
+    groups = ids.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    copied = small(materialize(groups.where("n > 1").drop("n"), "copied-texts"))
+    long_enough = sizes.join(copied.select("key"), "key", "left_semi").groupBy("key").agg(F.max("size").alias("n_words"))
+    other = F.when(F.col("doc_id") == F.col("least"), F.nullif("most", "least")).otherwise(F.col("least"))
+    return (
+        ids.join(copied, "key").join(small(materialize(long_enough, "sizes-of-copies")), "key")
+        .select("doc_id", F.lit(0).cast("long").alias("first_word"), F.col("n_words").cast("long").alias("n_words"), other.alias("other_doc_id"))
+    )
+
+
 def repeated_passages(documents: DataFrame, words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``words`` words that nearly repeat one in another place.
 
     Returns ``doc_id``, ``first_word`` and ``n_words`` of each run of such words, and the smallest
-    ``other_doc_id`` that part of it repeats.  Of all places with one signature each is compared
-    with the one of the smallest key, so a passage in thousands of documents gives thousands of
-    rows, not their square, and whole copies meet in the same document.  Null and short texts have
-    no passages; rows without an id take part like others.
+    ``other_doc_id`` that part of it was compared with.  A text that several documents have is one
+    passage in each of them; it names the smallest of their ids, and that document the largest.
+
+    Of all places with one signature each is compared with the one of the smallest key, so a passage
+    in thousands of documents gives thousands of rows, not their square.  Null and short texts have
+    no passages.  Rows without an id take part like others, and a repeated row counts once.
     """
     length = words - SHINGLE_WORDS + 1
-    unchanged = unchanged_words(length, similarity)
-    phrase = min(ANCHOR_WORDS, unchanged)
-    keyed = documents.where("text is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
-    marks = materialize(_anchors(keyed.drop("doc_id"), phrase, unchanged - phrase + 1), "anchors")
-    known = materialize(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"), "shared-marks")
-    after = Window.partitionBy("key").orderBy("at").rangeBetween(1, words)
-    company = F.transform(F.collect_list("mark").over(after), lambda other: F.xxhash64("mark", other))
-    # A repeated row has the same places once more.
-    signed = marks.join(known, "mark").repartition("key").distinct().withColumn("company", company)
-    signed = signed.select("key", "at", F.explode(F.concat(F.array("mark"), "company")).alias("signature"))
-    signed = materialize(signed.withColumn("id", F.struct("key", "at")), "signatures")
-    ones = signed.groupBy("signature").agg(F.count("*").alias("n"), F.min("id").alias("one")).where("n > 1").drop("n")
-    ones = materialize(ones, "shared-signatures")  # joined as a table, a frequent signature can be split
+    keyed = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("key"), "text")
+    ids = materialize(keyed.select("doc_id", "key").distinct(), "text-keys")
+    marks = materialize(_signatures(keyed.drop("doc_id"), length), "passage-signatures")
+    place = F.xxhash64("key", "at")
+    known = marks.groupBy("signature").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
+    known = materialize(known.select("signature"), "shared-signatures")
+    signed = materialize(marks.drop("size").join(known, "signature").distinct(), "signed-places")
+    ones = signed.groupBy("signature").agg(F.min(F.struct("key", "at")).alias("one"))
+    ones = materialize(ones, "first-places")  # joined as a table, a frequent signature can be split
 
     reach = length * 5 // 4
     apart = (F.col("key") != F.col("one.key")) | (F.col("at") - F.col("one.at") >= words)
     lane = F.floor((F.col("at") - F.col("other_at")) / length)  # pairs far off each other's line stay apart
+    line = ["key", "other_key", "lane", "block"]
     laid = (
         signed.join(ones, "signature").where(apart)
         .select("key", F.col("one.key").alias("other_key"), "at", F.col("one.at").alias("other_at"))
         .distinct()
-        .select("*", lane.alias("lane"), (F.col("at") - reach).alias("first"), (F.col("at") + reach).alias("last"))
+        .select("*", lane.alias("lane"), F.floor(F.col("at") / STRETCH).alias("block"), (F.col("at") - reach).alias("first"), (F.col("at") + reach).alias("last"))
     )
     place = F.struct("at", "other_at")
     stretches = materialize(
-        _numbered_runs(laid, "key", "other_key", "lane")
-        .groupBy("key", "other_key", "lane", "part")
+        _numbered_runs(laid, *line)
+        .groupBy(*line, "part")
         .agg(F.min(place).alias("start"), F.max("last").alias("last"), F.min("other_at").alias("low"), F.max("other_at").alias("high"))
         .withColumn("pair", F.monotonically_increasing_id()),
         "stretches",
@@ -208,16 +258,15 @@ def repeated_passages(documents: DataFrame, words: int = 50, similarity: float =
     )
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
-        columns = ["pair", "side", "doc_id", "at", "first", "hashes"]
-        return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+        return pd.DataFrame(rows, columns=["pair", "side", "key", "at", "first", "hashes"])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[tuple] = []
         for batch in batches:
-            for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
+            for key, text, wanted in zip(batch["key"], batch["text"], batch["wanted"]):
                 hashes = (shingles(text) >> np.uint64(32)).astype("uint32").view("int32")
                 for s in wanted:
-                    rows.append((s["pair"], s["side"], doc_id, s["at"] - s["first"], s["first"], hashes[s["first"] : s["last"] + 1]))
+                    rows.append((s["pair"], s["side"], key, s["at"] - s["first"], s["first"], hashes[s["first"] : s["last"] + 1]))
                     if len(rows) == 2000:
                         yield frame(rows)
                         rows = []
@@ -226,13 +275,15 @@ def repeated_passages(documents: DataFrame, words: int = 50, similarity: float =
 
     # A document that very many others were compared with is asked in portions.
     asked = own.unionByName(other)
-    busy = materialize(asked.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > PORTION), "busy-documents")
+    counts = materialize(asked.groupBy("key").agg(F.count("*").alias("n")), "asked-texts")
     portion = F.pmod(F.xxhash64("s.pair"), F.lit(1) + F.floor(F.coalesce("n", F.lit(0)) / PORTION))
+    busy = counts.where(F.col("n") > PORTION)
     dealt = asked.join(busy, "key", "left").select("key", "s", portion.alias("portion")).repartition("key", "portion")
     wanted = dealt.groupBy("key", "portion").agg(F.collect_list("s").alias("wanted"))
+    texts = keyed.join(small(counts.select("key")), "key", "left_semi").select("key", "text").dropDuplicates(["key"])
     sides = materialize(
-        keyed.dropDuplicates(["key"]).join(wanted.select("key", "wanted"), "key").select("doc_id", "text", "wanted")
-        .mapInPandas(read, "pair long, side int, doc_id long, at long, first long, hashes array<int>"),
+        texts.join(wanted.select("key", "wanted"), "key")
+        .mapInPandas(read, "pair long, side int, key long, at long, first long, hashes array<int>"),
         "passage-hashes",
     )
 
@@ -244,19 +295,27 @@ def repeated_passages(documents: DataFrame, words: int = 50, similarity: float =
         ])
 
     a, b = sides.where("side = 0").drop("side"), sides.where("side = 1").drop("side")
-    b = b.select("pair", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "at", "first", "hashes")])
+    b = b.select("pair", *[F.col(c).alias(f"other_{c}") for c in ("key", "at", "first", "hashes")])
     found = a.join(b, "pair").withColumn("span", F.explode(verify("hashes", "other_hashes", F.col("at") - F.col("other_at"))))
     place = lambda mine, others: F.struct(
-        F.col(f"{mine}doc_id").alias("doc_id"),
+        F.col(f"{mine}key").alias("key"),
         (F.col(f"{mine}first") + F.col(f"span.{mine}start")).alias("first"),
         (F.col(f"{mine}first") + F.col(f"span.{mine}end") + SHINGLE_WORDS - 1).alias("last"),
-        F.col(f"{others}doc_id").alias("other"),
+        F.col(f"{others}key").alias("other_key"),
     )
     both = F.array(place("", "other_"), place("other_", ""))
-    passages = found.select(F.inline(both)).groupBy("doc_id", "first", "last").agg(F.min("other").alias("other"))
+    # Texts that several documents have are passages as a whole.
+    owners = ids.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    others = owners.select(F.col("key").alias("other_key"), F.col("doc_id").alias("other"))
+    spans = materialize(found.select(F.inline(both)).distinct(), "similar-passages")
+    passages = (
+        spans.join(others, "other_key").groupBy("key", "first", "last").agg(F.min("other").alias("other"))
+        .join(owners.where("n = 1").drop("n"), "key")
+    )
     return (
-        _numbered_runs(passages, "doc_id")
-        .groupBy("doc_id", "part")
-        .agg(F.min("first").alias("first_word"), F.max("last").alias("last"), F.min("other").alias("other_doc_id"))
+        _numbered_runs(passages, "key")
+        .groupBy("key", "part")
+        .agg(F.first("doc_id").alias("doc_id"), F.min("first").alias("first_word"), F.max("last").alias("last"), F.min("other").alias("other_doc_id"))
         .select("doc_id", "first_word", (F.col("last") - F.col("first_word")).alias("n_words"), "other_doc_id")
+        .unionByName(_copies(ids, marks.select("key", "size")))
     )

@@ -313,6 +313,38 @@ def test_common_phrases_hide_no_passage(spark):
     assert {(r.doc_id, r.first_word, r.n_words) for r in found} == {(300, 70, 60), (301, 70, 60)}
 
 
+def test_recall_of_passages_against_brute_force(spark):
+    """Of the pairs with 50 words at a similarity of 0.8 or more, nine in ten are found at least."""
+    rng, texts = random.Random(3), []
+    for i in range(120):
+        passage = rng.choices(WORDS, k=60 + i % 60)
+        edited = [w if rng.random() > 0.03 else "changed" for w in passage]
+        texts += [rng.choices(WORDS, k=30) + part + rng.choices(WORDS, k=30) for part in (passage, edited)]
+
+    def alike(a, b):
+        sets = [[frozenset(zip(*[t[i + k : i + k + 46] for k in range(5)])) for i in range(len(t) - 49)] for t in (a, b)]
+        return any(len(x & y) >= 0.8 * len(x | y) for i, x in enumerate(sets[0]) for y in sets[1][max(0, i - 3) : i + 4])
+
+    expected = {i for i in range(0, len(texts), 2) if alike(texts[i], texts[i + 1])}
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.other_doc_id == r.doc_id ^ 1 for r in found)
+    assert 60 < len(expected) < 120
+    assert len(expected & {r.doc_id for r in found}) >= 0.9 * len(expected)
+
+
+def test_passages_of_odd_rows(spark, documents):
+    """Whole copies are passages, repeated rows count once, and a row may lack an id."""
+    found = {(r.doc_id, r.first_word, r.n_words, r.other_doc_id) for r in passages.repeated_passages(documents).collect()}
+    last = max(i for i, t in enumerate(TEXTS) if t == LONG)
+    whole = {(10, 0, 4000, last), (11, 0, 4000, 10), (15, 0, 60, None), (None, 0, 60, 15)}
+    assert whole <= found
+    assert {(13, 0, 120), (14, 0, 120), (16, 300, 120)} <= {f[:3] for f in found}
+    rows = [(1, prose(2, 120), 5, "x"), (1, prose(2, 120), 5, "x"), (2, None, 1, None)]
+    clashing = spark.createDataFrame(rows, "doc_id long, text string, key int, signature string")
+    assert passages.repeated_passages(clashing).collect() == []
+
+
 def test_lines_that_two_documents_share_by_chance(spark):
     rows = [(i, text, 0, "x") for i, text in enumerate(["I want to go there", "I want to go home", "f() {\n}", "g() {\n}"])]
     table = spark.createDataFrame(rows, "doc_id long, text string, n_lines int, _id string")
