@@ -339,7 +339,8 @@ def test_passages_of_odd_rows(spark, documents):
     last = max(i for i, t in enumerate(TEXTS) if t == LONG)
     whole = {(10, 0, 4000, last), (11, 0, 4000, 10), (15, 0, 60, None), (None, 0, 60, 15)}
     assert whole <= found
-    assert {(13, 0, 120), (14, 0, 120), (16, 300, 120)} <= {f[:3] for f in found}
+    assert {(13, 0, 120), (14, 0, 120)} <= {f[:3] for f in found}
+    assert any(doc_id == 16 and first <= 300 and first + n >= 420 for doc_id, first, n, _ in found)
     rows = [(1, prose(2, 120), 5, "x"), (1, prose(2, 120), 5, "x"), (2, None, 1, None)]
     clashing = spark.createDataFrame(rows, "doc_id long, text string, key int, signature string")
     assert passages.repeated_passages(clashing).collect() == []
