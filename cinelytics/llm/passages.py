@@ -11,6 +11,7 @@ side by side and judged by the shingles that both sides share, wherever words we
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from math import ceil
 
@@ -28,7 +29,7 @@ SHINGLE_WORDS = 5
 PAIRS = 4
 PORTION = 5_000  # passages that one document is asked for at a time, about
 STRETCH = 2_000  # shingles that are compared at a time, about
-BLOCK = 1_000_000  # shingles that are searched for windows at a time, unless one text has more
+BLOCK = 50_000  # shingles that are searched for windows at a time, unless one text has more
 _PLACE = np.uint64((1 << 31) - 1)
 
 
@@ -129,22 +130,26 @@ def _shared_runs(a: np.ndarray, b: np.ndarray, shift: int, slack: int, least: in
     order = np.argsort(b, kind="stable")
     low, high = np.searchsorted(b[order], a, "left"), np.searchsorted(b[order], a, "right")
     hits = np.flatnonzero(high > low)
-    runs, i, end = [], 0, 0
+    runs, k, end = [], 0, 0
     if len(hits) < least:
         return runs
-    while (k := np.searchsorted(hits, i)) < len(hits):
-        i = int(hits[k])
-        places = order[low[i] : high[i]]
-        j = int(places[np.abs(i - places - shift).argmin()])
+    order, low, high, hits = order.tolist(), low[hits].tolist(), high[hits].tolist(), hits.tolist()
+    while k < len(hits):
+        i = hits[k]
+        near = bisect_left(order, i - shift, low[k], high[k])  # equal shingles lie in the order of their places
+        if near == high[k] or near > low[k] and i - shift - order[near - 1] <= order[near] - i + shift:
+            near -= 1
+        j = order[near]
         if j < end or abs(i - j - shift) > slack:
-            i += 1
+            k += 1
             continue
         n = min(len(a) - i, len(b) - j)
         differ = a[i : i + n] != b[j : j + n]
         if differ.any():
             n = int(differ.argmax())
         runs.append((i, j, n))
-        shift, i, end = i - j, i + n, j + n
+        shift, end = i - j, j + n
+        k = bisect_left(hits, i + n, k + 1)
     return runs
 
 
