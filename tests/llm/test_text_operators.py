@@ -254,6 +254,19 @@ def test_one_leaf_holds_several_templates(spark):
     assert dropped_lines(spark, texts) == {i: i % 2 for i in range(12)}
 
 
+def test_many_templates_in_one_block_take_few_rounds(spark, monkeypatch):
+    stored = []
+    materialize = line_templates.materialize
+    monkeypatch.setattr(line_templates, "materialize", lambda df, name: stored.append(name) or materialize(df, name))
+    names = [a + b for a in "abcdef" for b in "ghijk"]
+    line = lambda name, end: " ".join(["sold", "to", "the", "firm", "of", *(name + x for x in "pqrst"), end])
+    texts = [(i, "\n".join(line(name, end) for name in names)) for i, end in enumerate(["today", "again"])]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    cleaned = line_templates.drop_repeated_lines(table, min_documents=2)
+    assert {r.doc_id: r.n_dropped for r in cleaned.collect()} == {0: 0, 1: len(names)}
+    assert stored.count("line-pairs") <= 5
+
+
 def test_short_lines_repeat_only_as_a_whole(spark):
     assert dropped_lines(spark, ["All rights reserved.\n\nPage 1", "All rights reserved.\n\nPage 2"]) == {0: 0, 1: 1}
 
