@@ -129,6 +129,19 @@ def test_feed_stream_files_once(spark):
     assert [(r.line_no, r.reason) for r in q] == [(3, "bad_user_id")]
 
 
+def test_many_small_feed_files_make_one_batch(spark):
+    landing, out = scratch_path(spark, "test-small-files"), scratch_path(spark, "test-small-files-out")
+    root = landing.removeprefix("file:")
+    os.makedirs(root)
+    for i in range(12):  # made-up landed files
+        with open(f"{root}/{i}.csv", "w", newline="") as fh:
+            fh.write(f"userID,movieID,title,genre,rating\n{i},6,t,g,4.5\n")
+    rows = feed_stream.ingest_feed_files(spark, landing, f"{out}/r", f"{out}/q", f"{out}/c").collect()
+    assert sorted((r.feed_file, r.user_id) for r in rows) == sorted((f"{i}.csv", i) for i in range(12))
+    batches = [name for name in os.listdir(f"{out}/r".removeprefix("file:")) if name.startswith("batch_id=")]
+    assert len(batches) == 1
+
+
 def test_changelog_snapshots_keep_the_latest_rows(spark):
     from cinelytics.streaming import sinks
 
