@@ -239,6 +239,24 @@ def test_top_lists_against_brute_force(spark, monkeypatch):
         assert found.get(owner, []) == [(i, -below) for below, i in best]
 
 
+def test_items_out_of_reach_are_not_scored(monkeypatch):
+    """Made-up vectors, few of them long: the short ones can't enter any list."""
+    import numpy as np
+    import pandas as pd
+
+    from cinelytics.operators import toplists
+
+    scored, score = [], toplists._scores
+    monkeypatch.setattr(toplists, "_scores", lambda a, b: scored.append(score(a, b)) or scored[-1])
+    vectors = np.random.default_rng(1).random((20_000, 4)).astype(np.float32) + 1
+    vectors[50:] /= 100
+    items = pd.DataFrame({"id": range(20_000), "features": list(vectors)})
+    owners = items[:100].assign(excluded=None)
+    found = toplists._best_of_blocks(10)(owners, items)
+    assert len(found) == 1000 and found["item"].max() < 50
+    assert sum(s.size for s in scored) < 100 * 20_000 / 10
+
+
 def test_no_ratings_to_train_on(spark, sf001, tmp_path):
     spark.read.parquet(f"{sf001}/movie_ratings.parquet").limit(0).write.parquet(f"{tmp_path}/movie_ratings.parquet")
     root = str(tmp_path)
