@@ -35,3 +35,13 @@ def test_one_user_likes_everything(spark, monkeypatch):
 
 def test_nobody_likes_anything(spark):
     assert similarity.similar_audiences(spark.createDataFrame([], "user_id long, movie_id long")).collect() == []
+
+
+def test_stored_rows_grow_with_the_likes_only(spark, monkeypatch):
+    """Made-up likes in which nearly all movies share users: there are far more pairs than likes."""
+    stored, store = [], similarity.materialize
+    monkeypatch.setattr(similarity, "materialize", lambda table, name: stored.append(store(table, name)) or stored[-1])
+    draw = random.Random(5)
+    likes = {(draw.randint(1, 40), draw.randint(1, 300)) for _ in range(3000)}
+    assert similarity.similar_audiences(spark.createDataFrame(list(likes), "user_id long, movie_id long")).count() == 3000
+    assert sum(table.count() for table in stored) <= 2 * len(likes)
