@@ -315,6 +315,21 @@ def test_passages_with_one_changed_word(spark):
     assert all(abs(r.first_word - 60) <= 1 and r.n_words >= 50 for r in found)
 
 
+def test_similar_passages_always_share_a_signature():
+    """Made-up passages of 50 words in other surroundings, with one word replaced, added or left out."""
+    rng = random.Random(17)
+    word = lambda: f"w{rng.randrange(5000)}"
+    text = lambda n: [word() for _ in range(n)]
+    length = 50 - passages.SHINGLE_WORDS + 1
+    run = passages.unbroken(length, 0.8)
+    for i in range(900):
+        passage, at = text(50), 20 + i % 10
+        other = passage[:at] + [[word()], [word(), passage[at]], []][i % 3] + passage[at + 1 :] + text(i % 3 // 2)
+        sides = [passages.shingles(" ".join(text(40) + p + text(40))) for p in (passage, other)]
+        owner, signature, _ = passages.signatures(sides, length, run)
+        assert set(signature[owner == 0]) & set(signature[owner == 1]), i
+
+
 def test_common_phrases_hide_no_passage(spark):
     rng = random.Random(2)
     text = lambda n: " ".join(rng.choices(WORDS, k=n))
