@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinelytics.operators.cleansing import cleanse_ratings
 from cinelytics.functions.time import utc_day
 from cinelytics.schemas import CLEAN_COLUMNS, RATINGS
-from cinelytics.streaming.sinks import changelog_writer, latest_by_key, run_to_end, snapshot
+from cinelytics.streaming.sinks import changelog_writer, latest_by_key, run_to_end, snapshot, start_with_state
 
 # For how long after a row was first read its copies are recognised.
 REDELIVERY_MEMORY = "90 days"
@@ -48,16 +48,15 @@ def ingest_ratings(
 ) -> DataFrame:
     """Cleanse arriving ratings, drop re-deliveries and append them to ``table``."""
     clean = cleanse_ratings(without_redeliveries(rating_stream(spark, source, files_per_trigger)))
-    query = (
+    writer = (
         clean.select(*CLEAN_COLUMNS)
         .writeStream.format("parquet")
         .option("path", table)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    run_to_end(start_with_state(spark, writer))
     return spark.read.parquet(table).select(*CLEAN_COLUMNS)
 
 

@@ -63,6 +63,21 @@ def test_ingest_and_restart(spark, landing):
     assert byseq[1].genre == "Drama" and byseq[7].rating == 4
 
 
+@pytest.mark.parametrize("job", [streams.ingest_ratings])
+def test_state_has_few_partitions_a_core(spark, landing, job):
+    out = scratch_path(spark, "test-stream-parts")
+    land(spark, landing, 0)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        job(spark, landing, f"{out}/t", f"{out}/c")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    parts = [p for p in os.listdir(f"{out}/c/state/0".removeprefix("file:")) if p.isdigit()]
+    assert len(parts) == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_running_stats_continue_after_restart(spark, landing):
     out = scratch_path(spark, "test-stream-stats")
     land(spark, landing, 0)
