@@ -96,14 +96,13 @@ def daily_genre_counts(
         .groupBy(utc_day("rated_at").alias("day"), "genre")
         .agg(F.count("*").alias("rating_count"), F.avg("rating").alias("avg_rating"))
     )
-    query = (
+    writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(changelog_writer(changelog))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    run_to_end(start_with_state(spark, writer))
     snapshot(spark, changelog, ["day", "genre"])
     return latest_by_key(spark, changelog, ["day", "genre"]).select(
         "day", "genre", "rating_count", "avg_rating"
