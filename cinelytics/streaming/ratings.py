@@ -68,14 +68,13 @@ def movie_running_stats(
     stats = clean.groupBy("movie_id").agg(
         F.count("*").alias("rating_count"), F.avg("rating").alias("avg_rating")
     )
-    query = (
+    writer = (
         stats.writeStream.outputMode("update")
         .foreachBatch(changelog_writer(changelog))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    run_to_end(start_with_state(spark, writer))
     snapshot(spark, changelog, ["movie_id"])
     return latest_by_key(spark, changelog, ["movie_id"]).select(
         "movie_id", "rating_count", "avg_rating"
