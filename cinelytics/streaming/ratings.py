@@ -134,13 +134,12 @@ def hourly_genre_counts(
             "rating_count",
         )
     )
-    query = (
+    writer = (
         counts.writeStream.format("parquet")
         .option("path", table)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    run_to_end(start_with_state(spark, writer))
     return spark.read.parquet(table)

@@ -63,7 +63,9 @@ def test_ingest_and_restart(spark, landing):
     assert byseq[1].genre == "Drama" and byseq[7].rating == 4
 
 
-@pytest.mark.parametrize("job", [streams.ingest_ratings, streams.daily_genre_counts, streams.movie_running_stats])
+@pytest.mark.parametrize(
+    "job", [streams.ingest_ratings, streams.daily_genre_counts, streams.movie_running_stats, streams.hourly_genre_counts]
+)
 def test_state_has_few_partitions_a_core(spark, landing, job):
     out = scratch_path(spark, "test-stream-parts")
     land(spark, landing, 0)
