restartable_ratings_load: open only committed folders that can hold a pending day

Symptom: every job of a load read all rows committed before it, so the reading grew with the square of the number of jobs, and a daily load read the whole target.
Evidence: over 3 million ratings in 13 jobs the profiler counted 31,377,289 rows read; in the event log 19.4 million of them came from the target, only to find that none had the pending days.
Fix: a folder is named after its last day, so folders that end before the first pending day are left out; the search for rows already loaded runs only where folders remain.
Effect: at 1 GB of input CPU 622 -> 543 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 5.78 -> 3.11 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2168 -> 1853 s, shuffle 11.78 -> 11.78 GB, spill 0.81 -> 0.71 GB, read 33.79 -> 18.80 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 583 -> 594 s, shuffle 1.95 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 3.07 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -89,9 +89,16 @@ class DailyLoader:
             end = dt.datetime.combine(max(dated) + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
             within = (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))
             chosen = chosen | (within & utc_day().isin(dated))
+        batch = source.where(chosen).distinct()
         # copies of a row share its loaded_at, so only rows of the same days can hold its seq
-        held = self.committed().where(chosen).select("seq")
-        batch = source.where(chosen).distinct().join(held, "seq", "left_anti")
+        folders = self._markers()
+        if dated and None not in days:
+            # a folder is named after its last day: those that end earlier have no such rows
+            first = min(dated).isoformat()
+            folders = [f for f in folders if f >= first and not f.startswith(_UNDATED)]
+        if folders:
+            held = self._read(folders).where(chosen).select("seq")
+            batch = batch.join(held, "seq", "left_anti")
         last = max(dated).isoformat() if dated else _UNDATED
         folder = f"{last}-{uuid.uuid4().hex[:12]}"
         batch.select(*RATINGS_COLUMNS).sortWithinPartitions("seq").write.parquet(

@@ -165,6 +165,24 @@ def test_restartable_load_takes_rows_that_arrive_later(spark):
         assert sorted(r.seq for r in loader.run(everything).collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_restartable_load_reads_only_folders_that_can_hold_a_day(spark, monkeypatch):
+    day = lambda d, h=0: dt.datetime(2024, 5, d, h, tzinfo=dt.timezone.utc)
+    # made-up ratings of four days, with a copy and rows without a seq
+    row = lambda seq, at: (seq, 1, 1, "t", "Drama", 3.0, None, at)
+    first = [row(1, day(1)), row(2, day(2)), row(2, day(2)), row(3, day(3)), row(None, day(3))]
+    late = [row(4, day(2, 9)), row(5, day(4)), row(5, day(4)), row(None, day(4))]
+    loader, read, opened = loading.DailyLoader(spark, scratch_path(spark, "folders-test")), loading.DailyLoader._read, []
+    loader.run(spark.createDataFrame(first, RATINGS), days_per_job=1)
+    monkeypatch.setattr(loading.DailyLoader, "_read", lambda self, folders: opened.append(folders) or read(self, folders))
+    everything = spark.createDataFrame(first + late, RATINGS)
+    new = loader.write_days(everything, [day(4).date()])
+    assert not opened
+    assert [r.seq for r in read(loader, [new]).orderBy("seq").collect()] == [None, 5]
+    again = loader.write_days(everything, [day(2).date()])
+    assert [[name[:10] for name in folders] for folders in opened] == [["2024-05-02", "2024-05-03"]]
+    assert [r.seq for r in read(loader, [again]).collect()] == [4]
+
+
 def test_partitioned_files_are_sorted(spark, tmp_path):
     import glob
 
