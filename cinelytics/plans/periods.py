monthly_genre_charts: count and title movies from one scan and shuffle

Symptom: each refresh scanned, cleansed and shuffled its ratings twice, once to count movies and once more to look up ten titles per month and genre.
Evidence: the lookup by seq put a null filter on its own copy of the rows, so Spark could not share the shuffle; it then shuffled all titles again by seq. the profiler counted 11,509,757 rows read and 381 MB shuffled over 3 million ratings.
Fix: a null-safe match leaves both sides alike, so the second reuses the first one's shuffle, and the finished charts, a few rows per month and genre, are broadcast to the titles.
Effect: at 1 GB of input CPU 862 -> 547 s, shuffle 4.14 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 9.67 -> 6.59 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3038 -> 1894 s, shuffle 25.60 -> 11.54 GB, spill 0.00 -> 0.00 GB, read 58.02 -> 39.58 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 770 -> 534 s, shuffle 4.09 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 9.54 -> 6.51 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -58,8 +58,11 @@ def genre_charts(rows: DataFrame, n: int = 10) -> DataFrame:
         F.count("*").alias("rating_count"), F.avg("rating").alias("avg_rating"), F.min("seq").alias("seq")
     )
     order = Window.partitionBy("month", "genre").orderBy(F.desc("rating_count"), "movie_id")
-    best = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-    return best.join(rows.select("seq", "title"), "seq").select(
+    best = counts.withColumn("rank", F.row_number().over(order)).where((F.col("rank") <= n) & F.col("seq").isNotNull())
+    # A plain equality would drop null seqs on the titles' side alone, which then scans and shuffles all
+    # rows again.  The charts are small enough to broadcast: n rows per month and genre, however many ratings.
+    titles = rows.select(F.col("seq").alias("first_seq"), "title")
+    return titles.join(F.broadcast(best), F.col("first_seq").eqNullSafe(F.col("seq"))).select(
         "month", "genre", "rank", "movie_id", "title", "rating_count", "avg_rating"
     )
 

@@ -3,11 +3,13 @@
 import datetime as dt
 import statistics
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cinelytics.plans import indexing, monitoring, nightly, periods
 from cinelytics.plans.ratings import ratings_table
+from cinelytics.schemas import RATINGS
 from cinelytics.sources.store import CollectionStore
 from tests.helpers import assert_same, duck, spark_rows
 
@@ -54,6 +56,24 @@ def test_charts_refreshed_after_a_stop(spark, sf0001, tmp_path, monkeypatch):
     assert_same(periods.monthly_genre_charts(spark, sf0001, str(tmp_path)), sf0001, periods.MONTHLY_GENRE_CHARTS_SQL)
 
 
+def test_charts_take_titles_from_the_scan_that_counts(spark, sf0001):
+    charts = periods.genre_charts(periods.dated_ratings(ratings_table(spark, sf0001)))
+    assert charts.collect()
+    plan = charts._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+
+
+def test_charts_of_rows_without_a_seq(spark):
+    """Made-up ratings: those without a seq count, but a movie that has no others gets no title and no row."""
+    at = dt.datetime(2024, 5, 2, tzinfo=dt.timezone.utc)
+    row = lambda seq, user, movie, title: (seq, user, movie, title, "Drama", 4.0, at, at)
+    rows = [row(None, 1, 1, "A"), row(None, 2, 1, "A"), row(5, 1, 2, "new"), row(4, 2, 2, "old"), row(4, 2, 2, "old")]
+    rows += [row(None, 3, 2, "B"), row(6, 1, 3, "C")]
+    charts = periods.genre_charts(periods.dated_ratings(spark.createDataFrame(rows, RATINGS)))
+    found = charts.select("rank", "movie_id", "title", "rating_count").orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(1, 2, "old", 3), (3, 3, "C", 1)]
+
+
 def test_latency_percentiles(spark, sf001):
     rows = monitoring.latency_percentiles(spark, sf001).collect()
     times = {}
